@@ -1,0 +1,59 @@
+"""Models, analytics and checks against their reference SQL at sf0.01."""
+
+import pytest
+
+from insidertrail.operators import analytics_sql as AS
+from insidertrail.operators import models_sql as MS
+from insidertrail.operators import quality_sql as QS
+from insidertrail.plans import jobs
+
+from oracle import assert_same
+
+CASES = [
+    ("resolve_amendments", jobs.resolve_amendments, MS.RESOLVED_LINES_SQL, False),
+    ("flag_implausible", jobs.flag_implausible, MS.FLAGGED_STAGING_SQL, False),
+    ("flag_first_buys", jobs.flag_first_buys, MS.FIRST_BUY_DATES_SQL, False),
+    ("superseded_lines", jobs.superseded_lines, MS.SUPERSEDED_LINES_SQL, False),
+    ("insider_flows", jobs.insider_flows, MS.FLOW_MART_SQL, False),
+    ("owner_transactions", jobs.owner_transactions, MS.OWNER_MART_SQL, False),
+    ("index_daily_returns", jobs.index_daily_returns, MS.INDEX_DAILY_RETURNS_SQL, False),
+    ("parse_index_levels", jobs.parse_index_levels, MS.PARSED_INDEX_LEVELS_SQL, False),
+    ("refresh_index_snapshot", jobs.refresh_index_snapshot, MS.INDEX_LEVELS_SQL, False),
+    ("anchor_date", jobs.anchor_date, AS.ANCHOR_DATE_SQL, False),
+    ("lake_status", jobs.lake_status, AS.LAKE_STATUS_SQL, False),
+    ("flow_kpis", jobs.flow_kpis, AS.FLOW_KPIS_SQL, False),
+    ("daily_flows_vs_index", jobs.daily_flows_vs_index, AS.DAILY_FLOWS_VS_INDEX_SQL, True),
+    ("notable_trades", jobs.notable_trades, AS.NOTABLE_TRADES_SQL, True),
+    ("net_flow_leaders", jobs.net_flow_leaders, AS.NET_FLOW_LEADERS_SQL, False),
+    ("top_net_buying", jobs.top_net_buying, AS.TOP_NET_BUYING_SQL, True),
+    ("top_net_selling", jobs.top_net_selling, AS.TOP_NET_SELLING_SQL, True),
+    ("filing_volume", jobs.filing_volume, AS.FILING_VOLUME_SQL, True),
+    ("cluster_buys", jobs.cluster_buys, AS.CLUSTER_BUYS_SQL, True),
+    ("issuer_info", jobs.issuer_info, AS.ISSUER_INFO_SQL, False),
+    ("issuer_daily_net", jobs.issuer_daily_net, AS.ISSUER_DAILY_NET_SQL, True),
+    ("issuer_running_flow", jobs.issuer_running_flow, AS.ISSUER_RUNNING_FLOW_SQL, True),
+    ("issuer_owners", jobs.issuer_owners, AS.ISSUER_OWNERS_SQL, True),
+    ("issuer_history", jobs.issuer_history, AS.ISSUER_HISTORY_SQL, False),
+    ("owner_info", jobs.owner_info, AS.OWNER_INFO_SQL, False),
+    ("owner_positions", jobs.owner_positions, AS.OWNER_POSITIONS_SQL, True),
+    ("owner_history", jobs.owner_history, AS.OWNER_HISTORY_SQL, False),
+    ("code_summary", jobs.code_summary, AS.CODE_SUMMARY_SQL, False),
+    ("check_not_null", jobs.check_not_null, QS.NULL_COUNTS_SQL, False),
+    ("check_unique", jobs.check_unique, QS.DUPLICATE_INDEX_DATES_SQL, False),
+    ("check_accepted_values", jobs.check_accepted_values, QS.UNACCEPTED_ACQUIRED_DISPOSED_SQL, False),
+    ("check_supersession", jobs.check_supersession, QS.UNRESOLVED_LINE_KEYS_SQL, False),
+    ("check_first_buy", jobs.check_first_buy, QS.FIRST_BUY_VIOLATIONS_SQL, False),
+    ("check_no_implausible", jobs.check_no_implausible, QS.REMAINING_IMPLAUSIBLE_SQL, False),
+    ("quality_report", jobs.quality_report, QS.QUALITY_REPORT_SQL, True),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf01, name, job, sql, ordered):
+    assert_same(job(spark, sf01), sf01, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", CASES[:9], ids=[c[0] for c in CASES[:9]])
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name, job, sql, ordered):
+    odd = f"{data_root}/odd"
+    assert_same(job(spark, odd), odd, sql, ordered=ordered)
