@@ -8,11 +8,13 @@ checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from insidertrail.operators import analytics as A
-from insidertrail.operators import market, models, quality
+from insidertrail.operators import ingest, market, models, quality
 from insidertrail.plans import workspace
 from insidertrail.plans.marts import ModelGraph, index_levels
+from insidertrail.sources import lake as L
 from insidertrail.sources import snapshot, tables
 
 # --- models ----------------------------------------------------------------
@@ -185,3 +187,121 @@ def refresh_index_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_index_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_index_snapshot(spark, tables_dir)
+
+
+# --- ingest ----------------------------------------------------------------
+
+
+def _landed(spark: SparkSession, tables_dir: str):
+    from insidertrail.plans.ingest import LandedTables
+
+    return LandedTables(
+        tables.index_segments(spark, tables_dir),
+        tables.listings(spark, tables_dir),
+        tables.filing_documents(spark, tables_dir),
+    )
+
+
+def _plan(spark: SparkSession, tables_dir: str):
+    from insidertrail.plans.ingest import IngestPlan
+
+    return IngestPlan.build(_landed(spark, tables_dir))
+
+
+def _run_time(spark: SparkSession, tables_dir: str):
+    """A replay's run time: the latest fetch time among the landed index
+    segments, so that a rerun over the same landed data writes the same
+    records."""
+    return tables.index_segments(spark, tables_dir).agg(F.max("fetched_at")).first()[0]
+
+
+def parse_daily_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_daily_index(tables.index_segments(spark, tables_dir))
+
+
+def index_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.index_outcomes(tables.index_segments(spark, tables_dir))
+
+
+def form4_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.form4_entries(tables.index_segments(spark, tables_dir))
+
+
+def pick_ownership_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.pick_ownership_document(tables.listings(spark, tables_dir))
+
+
+def parse_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_filings(tables.filing_documents(spark, tables_dir))
+
+
+def flatten_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.flatten_transactions(ingest.parse_filings(tables.filing_documents(spark, tables_dir)))
+
+
+def filing_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _plan(spark, tables_dir).outcomes.select(
+        "filed_date", "segment", "line_no", "accession_number", "filing_dir", "outcome", "reason"
+    )
+
+
+def failed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _plan(spark, tables_dir).failed_dates().orderBy("filed_date")
+
+
+def skipped_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine an ingest of every landed date writes, read back."""
+    result = _ingest_everything(spark, tables_dir)
+    quarantine = result.lake_path.rsplit("/", 1)[0] + "/quarantine"
+    return spark.read.parquet(quarantine).select(
+        "filed_date", "segment", "line_no", "accession_number", "filing_dir", "reason"
+    )
+
+
+def ingest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status records an ingest of every landed date appends, read back."""
+    result = _ingest_everything(spark, tables_dir)
+    status_path = result.lake_path.rsplit("/", 1)[0] + "/status"
+    return L.read_status(spark, status_path).orderBy("filed_date")
+
+
+def _ingest_everything(spark: SparkSession, tables_dir: str):
+    from insidertrail.plans.ingest import ingest_filings as run
+
+    root = workspace.fresh_dir(spark, "ingest_filings")
+    return run(
+        spark,
+        _landed(spark, tables_dir),
+        lake_path=f"{root}/lake",
+        status_path=f"{root}/status",
+        quarantine_path=f"{root}/quarantine",
+        written_at=_run_time(spark, tables_dir),
+        raise_on_failure=False,
+    )
+
+
+def ingest_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every landed date into a fresh lake; the lake read back.  The
+    failed dates are left unwritten (the plan function raises with their
+    list; here they are reported by the failed_dates job instead)."""
+    result = _ingest_everything(spark, tables_dir)
+    return L.read_lake(spark, result.lake_path)
+
+
+# --- lake and status -------------------------------------------------------
+
+
+def read_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.lake_transactions(spark, tables_dir)
+
+
+def latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.latest_status(tables.partition_status(spark, tables_dir))
+
+
+def missing_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.missing_partitions(tables.partition_status(spark, tables_dir))
+
+
+def partition_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.partition_fingerprints(tables.lake_transactions(spark, tables_dir))
