@@ -305,3 +305,40 @@ def missing_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.partition_fingerprints(tables.lake_transactions(spark, tables_dir))
+
+
+# --- publication, pages, backfill ------------------------------------------
+
+
+def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from insidertrail.plans.publish import publish_marts as run
+
+    return run(
+        spark,
+        tables.lake_transactions(spark, tables_dir),
+        tables.market_downloads(spark, tables_dir),
+        workspace.fresh_dir(spark, "published"),
+    )
+
+
+def entity_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from insidertrail.plans.pages import entity_pages as run
+
+    return run(spark, ModelGraph.from_tables(spark, tables_dir).txns, workspace.fresh_dir(spark, "pages"))
+
+
+def backfill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the default range from the landed tables into a fresh lake;
+    the stored status log says which dates are already present."""
+    from insidertrail.plans.backfill import backfill_missing as run
+
+    root = workspace.fresh_dir(spark, "backfill")
+    return run(
+        spark,
+        _landed(spark, tables_dir),
+        tables.partition_status(spark, tables_dir),
+        lake_path=f"{root}/lake",
+        status_path=f"{root}/status",
+        quarantine_path=f"{root}/quarantine",
+        written_at=_run_time(spark, tables_dir),
+    )

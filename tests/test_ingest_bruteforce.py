@@ -1,0 +1,64 @@
+"""Parsers against the row-at-a-time statements of the same rules, over the
+landed tables at sf0.01 and the odd-row copy."""
+
+import pytest
+
+from insidertrail.operators import ingest, market
+from insidertrail.sources import tables
+
+import brute
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def landed_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_parse_daily_index(spark, landed_dir):
+    segs = tables.index_segments(spark, landed_dir)
+    got = sorted(tuple(r) for r in ingest.parse_daily_index(segs).collect())
+    want = []
+    for r in segs.filter("status = 200 and body is not null").collect():
+        for row in brute.index_rows(r.body):
+            want.append((r.filed_date, r.segment, *row))
+    assert got == sorted(want)
+
+
+def test_pick_ownership_document(spark, landed_dir):
+    lst = tables.listings(spark, landed_dir)
+    got = sorted(tuple(r) for r in ingest.pick_ownership_document(lst).collect())
+    want = sorted(
+        (r.filed_date, r.filing_dir, *brute.pick(r.body)) for r in lst.filter("status = 200").collect()
+    )
+    assert got == want
+
+
+def test_parse_filings(spark, landed_dir):
+    docs = tables.filing_documents(spark, landed_dir)
+    got = {}
+    for r in ingest.parse_filings(docs).collect():
+        key = (r.filed_date, r.filing_dir, r.name)
+        if not r.ok:
+            got[key] = None
+        else:
+            header = tuple(r[4:15])
+            txns = [tuple(t) for t in r.transactions]
+            got[key] = (header, txns)
+    want = {
+        (r.filed_date, r.filing_dir, r.name): brute.parse(r.body)
+        for r in docs.filter("status = 200").collect()
+    }
+    assert got.keys() == want.keys()
+    mismatched = [k for k in want if got[k] != want[k]]
+    assert not mismatched, [(k, got[k], want[k]) for k in mismatched[:3]]
+
+
+def test_parse_index_levels(spark, landed_dir):
+    dls = tables.market_downloads(spark, landed_dir)
+    got = sorted(tuple(r) for r in market.parse_index_levels(dls).collect())
+    want = []
+    for r in dls.filter("status = 200").collect():
+        rows = brute.csv_levels(r.body)
+        if rows is not None:
+            want.extend((r.download_id, d, c) for d, c in rows)
+    assert got == sorted(want)
