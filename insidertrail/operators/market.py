@@ -10,7 +10,7 @@ judged by plain column expressions, and one small aggregate per download
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from insidertrail.functions import values as V
@@ -18,12 +18,16 @@ from insidertrail.functions import values as V
 HEADER = "observation_date,SP500"
 HOLIDAY_MARKER = "."
 MIN_ROWS = 1000
+PARSE_TASKS = 16
 
 
 def download_lines(downloads: DataFrame) -> DataFrame:
     """One row per line of each status-200 body, judged: (download_id,
     fetched_at, line_no, is_header_ok, kept, bad, date, close)."""
-    lines = downloads.filter(F.col("status") == 200).select(
+    # Downloads are few and each body is large; spreading them over tasks
+    # before exploding parallelises the line parsing.
+    spread = downloads.filter(F.col("status") == 200).repartition(PARSE_TASKS, "download_id")
+    lines = spread.select(
         "download_id",
         "fetched_at",
         F.posexplode_outer(F.split(F.col("body"), "\n")).alias("line_no", "raw"),
@@ -74,26 +78,40 @@ def download_lines(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _verdict_columns():
+    error = (
+        F.when(~F.coalesce(F.col("_header"), F.lit(False)), F.lit("bad header"))
+        .when(F.col("_bad"), F.lit("bad value or date"))
+    )
+    return error
+
+
 def _assessment(lines: DataFrame) -> DataFrame:
+    """One row per download: error (NULL when usable), kept rows, latest date."""
     per = lines.groupBy("download_id").agg(
         F.max("is_header_ok").alias("_header"),
         F.max("bad").alias("_bad"),
         F.count_if("kept").cast("long").alias("_rows"),
         F.max(F.when(F.col("kept"), F.col("date"))).alias("_latest"),
     )
-    error = (
-        F.when(~F.coalesce(F.col("_header"), F.lit(False)), F.lit("bad header"))
-        .when(F.col("_bad"), F.lit("bad value or date"))
-    )
-    return per.select("download_id", error.alias("error"), "_rows", "_latest")
+    return per.select("download_id", _verdict_columns().alias("error"), "_rows", "_latest")
 
 
 def parse_index_levels(downloads: DataFrame) -> DataFrame:
     """(download_id, date, close) per kept line of each good status-200
-    download; an erroneous download yields no rows; repeats are kept."""
-    lines = download_lines(downloads)
-    good = _assessment(lines).filter(F.col("error").isNull()).select("download_id")
-    return lines.filter("kept").join(good, "download_id", "left_semi").select("download_id", "date", "close")
+    download; an erroneous download yields no rows; repeats are kept.
+
+    The verdict is a window over each download's lines; the lines are already
+    partitioned by download, so it needs no further exchange and each body is
+    parsed once.
+    """
+    w = Window.partitionBy("download_id")
+    lines = download_lines(downloads).select(
+        "*",
+        F.max("is_header_ok").over(w).alias("_header"),
+        F.max("bad").over(w).alias("_bad"),
+    )
+    return lines.filter(F.col("kept") & _verdict_columns().isNull()).select("download_id", "date", "close")
 
 
 def index_download_report(downloads: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -128,12 +146,15 @@ def download_errors(downloads: DataFrame) -> DataFrame:
 def latest_accepted_levels(downloads: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """The series left after replaying the downloads in arrival order: the
     rows of the last accepted download (each acceptance replaces the series
-    whole, refusals keep it), or no rows when none qualified."""
-    lines = download_lines(downloads)
-    assessed = _assessment(lines)
-    meta = downloads.select("download_id", "fetched_at", "status").join(assessed, "download_id")
-    ok = meta.filter((F.col("status") == 200) & F.col("error").isNull() & (F.col("_rows") >= min_rows))
-    last = ok.agg(
+    whole, refusals keep it), or no rows when none qualified.
+
+    Every download is judged once; only the chosen one is parsed again for
+    its rows (the choice is a single row, broadcast into a semi-join on the
+    raw downloads).
+    """
+    report = index_download_report(downloads, min_rows).filter("accepted")
+    last = report.agg(
         F.max_by("download_id", F.struct("fetched_at", "download_id")).alias("download_id")
     ).filter(F.col("download_id").isNotNull())
-    return lines.filter("kept").join(F.broadcast(last), "download_id", "left_semi").select("date", "close")
+    chosen = downloads.join(F.broadcast(last), "download_id", "left_semi")
+    return download_lines(chosen).filter("kept").select("date", "close")

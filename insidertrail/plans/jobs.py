@@ -140,9 +140,19 @@ def code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- checks ----------------------------------------------------------------
 
 
+def _stored_models(spark: SparkSession, tables_dir: str):
+    """Staging, marts and index series of one rebuild, each written once so
+    that several checks read them instead of re-running resolution."""
+    from insidertrail.plans.publish import build_marts
+
+    staged, flows, txns, levels = build_marts(
+        spark, tables.lake_transactions(spark, tables_dir), tables.market_downloads(spark, tables_dir)
+    )
+    return staged, flows, txns, levels.select("date", "close")
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = ModelGraph.from_tables(spark, tables_dir)
-    return quality.check_not_null(g.staged, g.flows, g.txns, index_levels(spark, tables_dir))
+    return quality.check_not_null(*_stored_models(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,8 +176,7 @@ def check_no_implausible(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = ModelGraph.from_tables(spark, tables_dir)
-    return quality.quality_report(g.staged, g.flows, g.txns, index_levels(spark, tables_dir))
+    return quality.quality_report(*_stored_models(spark, tables_dir))
 
 
 # --- market index ----------------------------------------------------------
