@@ -351,3 +351,17 @@ def backfill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
         quarantine_path=f"{root}/quarantine",
         written_at=_run_time(spark, tables_dir),
     )
+
+
+def partition_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar from the first recorded lake date through the last landed
+    index date (the span the backfill and daily run walk)."""
+    first = tables.partition_status(spark, tables_dir).agg(F.min("filed_date")).first()[0]
+    last = tables.index_segments(spark, tables_dir).agg(F.max("filed_date")).first()[0]
+    if first is None or last is None:
+        return L.partition_calendar(spark, "1970-01-01", "1970-01-01").limit(0)
+    return L.partition_calendar(spark, min(first, last), max(first, last))
+
+
+def index_download_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.index_download_report(tables.market_downloads(spark, tables_dir))

@@ -57,17 +57,19 @@ def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[d
     if not days:
         return []
     data = rows.select(*schemas.LAKE_NAMES).filter(F.col("filed_date").isin(days))
-    (
-        data.hint("rebalance", "filed_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("filed_date")
-        .parquet(lake_path)
-    )
-    empty = [d for d in days if not _fs_exists(spark, partition_path(lake_path, d))]
-    no_rows = spark.createDataFrame([], schemas.LAKE).drop("filed_date")
-    for d in empty:
-        no_rows.write.mode("overwrite").parquet(partition_path(lake_path, d))
+    # Which dates get rows is a small aggregate (only the partition column is
+    # read); the remaining dates are replaced by empty partitions.
+    with_rows = {r.filed_date for r in data.select("filed_date").distinct().collect()}
+    if with_rows:
+        (
+            data.hint("rebalance", "filed_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("filed_date")
+            .parquet(lake_path)
+        )
+    empty = [d for d in days if d not in with_rows]
+    replace_with_empty(spark, lake_path, empty)
     return empty
 
 
@@ -150,3 +152,38 @@ def partition_fingerprints(lake: DataFrame) -> DataFrame:
         "filed_date", "rows", "filings", "amendment_rows",
         F.sha2(F.concat_ws(":", F.col("_h1").cast("string"), F.col("_h2").cast("string")), 256).alias("content_hash"),
     ).orderBy("filed_date")
+
+
+# --- calendar ---------------------------------------------------------------
+
+SEC_BASE = "https://www.sec.gov"
+SCHEDULE_ZONE = "America/New_York"
+
+
+def eastern_date(instant) -> "F.Column":
+    """The US/Eastern calendar date of a UTC instant (a timestamp column)."""
+    return F.to_date(F.from_utc_timestamp(instant, SCHEDULE_ZONE))
+
+
+def partition_calendar(spark: SparkSession, start, end) -> DataFrame:
+    """One row per day in ``[start, end]``: the date, whether it is a
+    weekday, and the daily form index location
+    ``/Archives/edgar/daily-index/{year}/QTR{q}/form.{yyyyMMdd}.idx``."""
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("interval 1 day"))).alias(
+            "filed_date"
+        )
+    )
+    return days.select(
+        "filed_date",
+        F.dayofweek("filed_date").between(2, 6).alias("is_weekday"),
+        F.concat(
+            F.lit(SEC_BASE + "/Archives/edgar/daily-index/"),
+            F.year("filed_date").cast("string"),
+            F.lit("/QTR"),
+            F.quarter("filed_date").cast("string"),
+            F.lit("/form."),
+            F.date_format("filed_date", "yyyyMMdd"),
+            F.lit(".idx"),
+        ).alias("index_url"),
+    )
