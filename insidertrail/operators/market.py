@@ -4,7 +4,7 @@ A download is CSV with header ``observation_date,SP500`` and LF or CRLF line
 ends.  Holidays carry ``.`` and the newest value may be blank; those lines are
 dropped.  Any other non-numeric value or a bad date makes the whole download an
 error, which yields no rows.  Bodies are exploded into lines once; each line is
-judged by plain column expressions, and one small aggregate per download
+assessed by plain column expressions, and one small aggregate per download
 (combined map-side) decides whether the download is usable.
 """
 
@@ -22,7 +22,7 @@ PARSE_TASKS = 16
 
 
 def download_lines(downloads: DataFrame) -> DataFrame:
-    """One row per line of each status-200 body, judged: (download_id,
+    """One row per line of each status-200 body, assessed: (download_id,
     fetched_at, line_no, is_header_ok, kept, bad, date, close)."""
     # Downloads are few and each body is large; spreading them over tasks
     # before exploding parallelises the line parsing.
@@ -54,7 +54,7 @@ def download_lines(downloads: DataFrame) -> DataFrame:
         V.strip(F.substring_index(F.expr("substring(l, comma + 1)"), ",", 1)).alias("value"),
     )
     value = F.col("value")
-    judged = pieces.select(
+    assessed = pieces.select(
         "download_id",
         "fetched_at",
         "line_no",
@@ -66,7 +66,7 @@ def download_lines(downloads: DataFrame) -> DataFrame:
         V.iso_date(F.col("date_text")).alias("date"),
     )
     bad = F.col("no_value") | (F.col("kept") & (~F.col("numeric") | F.col("date").isNull()))
-    return judged.select(
+    return assessed.select(
         "download_id",
         "fetched_at",
         "line_no",
@@ -78,7 +78,7 @@ def download_lines(downloads: DataFrame) -> DataFrame:
     )
 
 
-def _verdict_columns():
+def _error_column():
     error = (
         F.when(~F.coalesce(F.col("_header"), F.lit(False)), F.lit("bad header"))
         .when(F.col("_bad"), F.lit("bad value or date"))
@@ -94,14 +94,14 @@ def _assessment(lines: DataFrame) -> DataFrame:
         F.count_if("kept").cast("long").alias("_rows"),
         F.max(F.when(F.col("kept"), F.col("date"))).alias("_latest"),
     )
-    return per.select("download_id", _verdict_columns().alias("error"), "_rows", "_latest")
+    return per.select("download_id", _error_column().alias("error"), "_rows", "_latest")
 
 
 def parse_index_levels(downloads: DataFrame) -> DataFrame:
     """(download_id, date, close) per kept line of each good status-200
     download; an erroneous download yields no rows; repeats are kept.
 
-    The verdict is a window over each download's lines; the lines are already
+    The assessment is a window over each download's lines; the lines are already
     partitioned by download, so it needs no further exchange and each body is
     parsed once.
     """
@@ -111,7 +111,7 @@ def parse_index_levels(downloads: DataFrame) -> DataFrame:
         F.max("is_header_ok").over(w).alias("_header"),
         F.max("bad").over(w).alias("_bad"),
     )
-    return lines.filter(F.col("kept") & _verdict_columns().isNull()).select("download_id", "date", "close")
+    return lines.filter(F.col("kept") & _error_column().isNull()).select("download_id", "date", "close")
 
 
 def index_download_report(downloads: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -148,7 +148,7 @@ def latest_accepted_levels(downloads: DataFrame, min_rows: int = MIN_ROWS) -> Da
     rows of the last accepted download (each acceptance replaces the series
     whole, refusals keep it), or no rows when none qualified.
 
-    Every download is judged once; only the chosen one is parsed again for
+    Every download is assessed once; only the chosen one is parsed again for
     its rows (the choice is a single row, broadcast into a semi-join on the
     raw downloads).
     """

@@ -164,10 +164,10 @@ def ingest_filings(
     written_at = written_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     run = workspace.fresh_dir(spark, "ingest")
     plan = IngestPlan.build(landed.only(dates)).staged(spark, run)
-    verdict = plan.day_outcomes.select("filed_date").join(
+    per_date = plan.day_outcomes.select("filed_date").join(
         plan.failed_dates().select("filed_date", F.lit(True).alias("failed")), "filed_date", "left"
     )
-    decided = verdict.collect()
+    decided = per_date.collect()
     failed = sorted(r.filed_date for r in decided if r.failed)
     written = sorted(r.filed_date for r in decided if not r.failed)
     if written:

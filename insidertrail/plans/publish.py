@@ -58,7 +58,7 @@ def publish_marts(
     for name, df in zip(DATASETS, (flows, txns, levels)):
         target = f"{publish_root.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
+        counts.append((name, published_view(spark, publish_root, name).count()))
     return spark.createDataFrame(counts, PUBLISHED)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +74,19 @@ def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[d
     return empty
 
 
-def replace_with_empty(spark: SparkSession, lake_path: str, dates: Iterable) -> None:
-    """Make each of ``dates`` an empty, typed partition."""
+def replace_with_empty(spark: SparkSession, lake_path: str, dates: Iterable, concurrency: int = 8) -> None:
+    """Make each of ``dates`` an empty, typed partition.  Each is a tiny
+    write job of its own, so they are submitted concurrently."""
     no_rows = spark.createDataFrame([], schemas.LAKE).drop("filed_date")
-    for d in _as_dates(dates):
-        no_rows.write.mode("overwrite").parquet(partition_path(lake_path, d))
+    days = _as_dates(dates)
+    if not days:
+        return
+
+    def write(day: dt.date) -> None:
+        no_rows.write.mode("overwrite").parquet(partition_path(lake_path, day))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(days)))) as pool:
+        list(pool.map(write, days))
 
 
 # --- status log --------------------------------------------------------------
