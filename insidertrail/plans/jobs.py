@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from insidertrail.operators import analytics as A
 from insidertrail.operators import ingest, market, models, quality
-from insidertrail.plans import workspace
+from insidertrail.plans import backfill, pages, publish, workspace
+from insidertrail.plans.ingest import IngestPlan, LandedTables
+from insidertrail.plans.ingest import ingest_filings as run_ingest
 from insidertrail.plans.marts import ModelGraph, index_levels
 from insidertrail.sources import lake as L
 from insidertrail.sources import snapshot, tables
@@ -143,9 +145,7 @@ def code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stored_models(spark: SparkSession, tables_dir: str):
     """Staging, marts and index series of one rebuild, each written once so
     that several checks read them instead of re-running resolution."""
-    from insidertrail.plans.publish import build_marts
-
-    staged, flows, txns, levels = build_marts(
+    staged, flows, txns, levels = publish.build_marts(
         spark, tables.lake_transactions(spark, tables_dir), tables.market_downloads(spark, tables_dir)
     )
     return staged, flows, txns, levels.select("date", "close")
@@ -201,9 +201,7 @@ def read_index_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- ingest ----------------------------------------------------------------
 
 
-def _landed(spark: SparkSession, tables_dir: str):
-    from insidertrail.plans.ingest import LandedTables
-
+def _landed(spark: SparkSession, tables_dir: str) -> LandedTables:
     return LandedTables(
         tables.index_segments(spark, tables_dir),
         tables.listings(spark, tables_dir),
@@ -211,9 +209,7 @@ def _landed(spark: SparkSession, tables_dir: str):
     )
 
 
-def _plan(spark: SparkSession, tables_dir: str):
-    from insidertrail.plans.ingest import IngestPlan
-
+def _plan(spark: SparkSession, tables_dir: str) -> IngestPlan:
     return IngestPlan.build(_landed(spark, tables_dir))
 
 
@@ -258,27 +254,11 @@ def failed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _plan(spark, tables_dir).failed_dates().orderBy("filed_date")
 
 
-def skipped_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine an ingest of every landed date writes, read back."""
-    result = _ingest_everything(spark, tables_dir)
-    quarantine = result.lake_path.rsplit("/", 1)[0] + "/quarantine"
-    return spark.read.parquet(quarantine).select(
-        "filed_date", "segment", "line_no", "accession_number", "filing_dir", "reason"
-    )
-
-
-def ingest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The status records an ingest of every landed date appends, read back."""
-    result = _ingest_everything(spark, tables_dir)
-    status_path = result.lake_path.rsplit("/", 1)[0] + "/status"
-    return L.read_status(spark, status_path).orderBy("filed_date")
-
-
-def _ingest_everything(spark: SparkSession, tables_dir: str):
-    from insidertrail.plans.ingest import ingest_filings as run
-
+def _ingest_everything(spark: SparkSession, tables_dir: str) -> str:
+    """Ingest every landed date into fresh lake, status and quarantine
+    folders under one run folder, which is returned."""
     root = workspace.fresh_dir(spark, "ingest_filings")
-    return run(
+    run_ingest(
         spark,
         _landed(spark, tables_dir),
         lake_path=f"{root}/lake",
@@ -287,14 +267,28 @@ def _ingest_everything(spark: SparkSession, tables_dir: str):
         written_at=_run_time(spark, tables_dir),
         raise_on_failure=False,
     )
+    return root
+
+
+def skipped_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine an ingest of every landed date writes, read back."""
+    root = _ingest_everything(spark, tables_dir)
+    return spark.read.parquet(f"{root}/quarantine").select(
+        "filed_date", "segment", "line_no", "accession_number", "filing_dir", "reason"
+    )
+
+
+def ingest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status records an ingest of every landed date appends, read back."""
+    root = _ingest_everything(spark, tables_dir)
+    return L.read_status(spark, f"{root}/status").orderBy("filed_date")
 
 
 def ingest_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed date into a fresh lake; the lake read back.  The
     failed dates are left unwritten (the plan function raises with their
     list; here they are reported by the failed_dates job instead)."""
-    result = _ingest_everything(spark, tables_dir)
-    return L.read_lake(spark, result.lake_path)
+    return L.read_lake(spark, f"{_ingest_everything(spark, tables_dir)}/lake")
 
 
 # --- lake and status -------------------------------------------------------
@@ -320,9 +314,7 @@ def partition_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from insidertrail.plans.publish import publish_marts as run
-
-    return run(
+    return publish.publish_marts(
         spark,
         tables.lake_transactions(spark, tables_dir),
         tables.market_downloads(spark, tables_dir),
@@ -331,18 +323,14 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from insidertrail.plans.pages import entity_pages as run
-
-    return run(spark, ModelGraph.from_tables(spark, tables_dir).txns, workspace.fresh_dir(spark, "pages"))
+    return pages.entity_pages(spark, ModelGraph.from_tables(spark, tables_dir).txns, workspace.fresh_dir(spark, "pages"))
 
 
 def backfill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the default range from the landed tables into a fresh lake;
     the stored status log says which dates are already present."""
-    from insidertrail.plans.backfill import backfill_missing as run
-
     root = workspace.fresh_dir(spark, "backfill")
-    return run(
+    return backfill.backfill_missing(
         spark,
         _landed(spark, tables_dir),
         tables.partition_status(spark, tables_dir),
