@@ -117,6 +117,10 @@ def parse_index_levels(downloads: DataFrame) -> DataFrame:
 def index_download_report(downloads: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """One row per download in arrival order: whether it replaces the stored
     series, why not, and (when accepted) its row count and latest date."""
+    return _report(downloads, min_rows).orderBy("fetched_at", "download_id")
+
+
+def _report(downloads: DataFrame, min_rows: int) -> DataFrame:
     assessed = _assessment(download_lines(downloads))
     rep = downloads.select("download_id", "fetched_at", "status").join(assessed, "download_id", "left")
     reason = (
@@ -133,7 +137,7 @@ def index_download_report(downloads: DataFrame, min_rows: int = MIN_ROWS) -> Dat
         reason.alias("reason"),
         F.when(accepted, F.col("_rows")).alias("rows"),
         F.when(accepted, F.col("_latest")).alias("latest_date"),
-    ).orderBy("fetched_at", "download_id")
+    )
 
 
 def download_errors(downloads: DataFrame) -> DataFrame:
@@ -152,7 +156,7 @@ def latest_accepted_levels(downloads: DataFrame, min_rows: int = MIN_ROWS) -> Da
     its rows (the choice is a single row, broadcast into a semi-join on the
     raw downloads).
     """
-    report = index_download_report(downloads, min_rows).filter("accepted")
+    report = _report(downloads, min_rows).filter("accepted")
     last = report.agg(
         F.max_by("download_id", F.struct("fetched_at", "download_id")).alias("download_id")
     ).filter(F.col("download_id").isNotNull())

@@ -143,12 +143,19 @@ def code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_models(spark: SparkSession, tables_dir: str):
-    """Staging, marts and index series of one rebuild, each written once so
-    that several checks read them instead of re-running resolution."""
-    staged, flows, txns, levels = publish.build_marts(
-        spark, tables.lake_transactions(spark, tables_dir), tables.market_downloads(spark, tables_dir)
+    """Staging and the index series written once, and the marts derived from
+    stored staging: the several checks then read stored inputs instead of
+    each re-running resolution and the download parsing."""
+    path = workspace.fresh_dir(spark, "staging")
+    models.staging(tables.lake_transactions(spark, tables_dir)).write.parquet(f"{path}/staging")
+    index_levels(spark, tables_dir).write.parquet(f"{path}/index_levels")
+    staged = spark.read.parquet(f"{path}/staging")
+    return (
+        staged,
+        models.insider_flows(staged),
+        models.owner_transactions(staged),
+        spark.read.parquet(f"{path}/index_levels"),
     )
-    return staged, flows, txns, levels.select("date", "close")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
