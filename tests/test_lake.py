@@ -60,3 +60,10 @@ def test_calendar(spark):
     cal = L.partition_calendar(spark, "2026-03-31", "2026-04-04").collect()
     assert cal[1].index_url.endswith("/2026/QTR2/form.20260401.idx")
     assert [r.is_weekday for r in cal] == [True, True, True, True, False]
+
+
+def test_eastern_date_of_an_instant(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 3, 3, 30),), (dt.datetime(2026, 7, 2, 2, 30),)], "t timestamp")
+    got = [r.d for r in df.select(L.eastern_date("t").alias("d")).collect()]
+    # 22:30 Eastern on the previous evening, in winter and in summer time
+    assert got == [D(2026, 3, 2), D(2026, 7, 1)]

@@ -27,3 +27,27 @@ def test_open_market_filter_and_pruning_reach_scan(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(transaction_code, [P,S])" in text
     assert "officer_title" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _windows_over_single_partition(plan: str) -> int:
+    """Count Window operators whose nearest exchange below is SinglePartition."""
+    lines = plan.split("\n")
+    found = 0
+    for i, line in enumerate(lines):
+        if "Window [" not in line or "WindowGroupLimit" in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        for below in lines[i + 1 :]:
+            if len(below) - len(below.lstrip(" :+-")) <= depth:
+                break
+            if "Exchange" in below:
+                found += "SinglePartition" in below
+                break
+    return found
+
+
+def test_no_single_partition_window_outside_index_series(spark, sf001):
+    for job in (jobs.resolve_amendments, jobs.owner_transactions, jobs.cluster_buys, jobs.issuer_running_flow,
+                jobs.superseded_lines, jobs.parse_index_levels, jobs.notable_trades):
+        assert _windows_over_single_partition(_plan(job(spark, sf001))) == 0, job.__name__
+    assert _windows_over_single_partition(_plan(jobs.index_daily_returns(spark, sf001))) == 1
