@@ -171,16 +171,25 @@ def cluster_buys(
     """
     buys = txns.filter(F.col("transaction_code") == "P")
     win = trailing(buys, anchor_frame(buys, as_of=as_of), days)
-    stats = win.groupBy("issuer_cik").agg(
+    # One aggregate per (issuer, buyer, name) feeds both the issuer totals and
+    # the names shown, so the window rows are shuffled once.
+    per_buyer = win.groupBy("issuer_cik", "owner_cik", "owner_name").agg(
         F.min("issuer_symbol").alias("symbol"),
         F.min("issuer_name").alias("issuer"),
+        F.count_if(F.col("is_first_buy")).alias("first_rows"),
+        F.sum("gross_value").alias("bought"),
+        F.max("transaction_date").alias("latest"),
+    )
+    stats = per_buyer.groupBy("issuer_cik").agg(
+        F.min("symbol").alias("symbol"),
+        F.min("issuer").alias("issuer"),
         F.count_distinct("owner_cik").cast("long").alias("buyers"),
-        F.count_if(F.col("is_first_buy")).cast("long").alias("first_buys"),
-        F.sum("gross_value").alias("total_bought"),
-        F.max("transaction_date").alias("latest_buy"),
+        F.sum("first_rows").cast("long").alias("first_buys"),
+        F.sum("bought").alias("total_bought"),
+        F.max("latest").alias("latest_buy"),
     )
     kept = stats.filter((F.col("buyers") >= min_buyers) & (F.col("total_bought") >= min_total))
-    names = win.filter(F.col("owner_name").isNotNull()).select("issuer_cik", "owner_name").distinct()
+    names = per_buyer.filter(F.col("owner_name").isNotNull()).select("issuer_cik", "owner_name").distinct()
     ranked = names.withColumn(
         "_r", F.row_number().over(Window.partitionBy("issuer_cik").orderBy("owner_name"))
     ).filter(F.col("_r") <= names_shown)
