@@ -14,6 +14,7 @@ staged once as a table in the run's folder, then:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,9 +68,14 @@ class IngestPlan:
     def staged(self, spark: SparkSession, folder: str) -> "IngestPlan":
         """Write the outcomes once (cutting the lineage of the parse) and
         continue from the stored copy."""
-        self.outcomes.write.mode("errorifexists").parquet(f"{folder}/outcomes")
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [
+                pool.submit(self.outcomes.write.mode("errorifexists").parquet, f"{folder}/outcomes"),
+                pool.submit(self.day_outcomes.write.mode("errorifexists").parquet, f"{folder}/days"),
+            ]
+            for w in writes:
+                w.result()
         stored = spark.read.schema(self.outcomes.schema).parquet(f"{folder}/outcomes")
-        self.day_outcomes.write.mode("errorifexists").parquet(f"{folder}/days")
         days = spark.read.schema(self.day_outcomes.schema).parquet(f"{folder}/days")
         return IngestPlan(days, self.entries, stored)
 
@@ -171,10 +177,13 @@ def ingest_filings(
     failed = sorted(r.filed_date for r in decided if r.failed)
     written = sorted(r.filed_date for r in decided if not r.failed)
     if written:
-        L.write_partitions(plan.lake_rows(), lake_path, written)
-        plan.skipped().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "filed_date"
-        ).parquet(quarantine_path)
+        # The quarantine is independent of the lake partitions and is written
+        # alongside them; status records follow only once both are in place.
+        quarantine = plan.skipped().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = pool.submit(quarantine.partitionBy("filed_date").parquet, quarantine_path)
+            L.write_partitions(plan.lake_rows(), lake_path, written)
+            pending.result()
         status = plan.status(written_at)
         L.append_status(status, status_path)
     else:
