@@ -19,6 +19,7 @@ CASES = [
     ("index_daily_returns", jobs.index_daily_returns, MS.INDEX_DAILY_RETURNS_SQL, False),
     ("parse_index_levels", jobs.parse_index_levels, MS.PARSED_INDEX_LEVELS_SQL, False),
     ("refresh_index_snapshot", jobs.refresh_index_snapshot, MS.INDEX_LEVELS_SQL, False),
+    ("index_download_report", jobs.index_download_report, MS.INDEX_DOWNLOAD_REPORT_SQL, True),
     ("anchor_date", jobs.anchor_date, AS.ANCHOR_DATE_SQL, False),
     ("lake_status", jobs.lake_status, AS.LAKE_STATUS_SQL, False),
     ("flow_kpis", jobs.flow_kpis, AS.FLOW_KPIS_SQL, False),
@@ -53,7 +54,7 @@ def test_matches_reference_sql(spark, sf01, name, job, sql, ordered):
     assert_same(job(spark, sf01), sf01, sql, ordered=ordered)
 
 
-@pytest.mark.parametrize("name,job,sql,ordered", CASES[:9], ids=[c[0] for c in CASES[:9]])
+@pytest.mark.parametrize("name,job,sql,ordered", CASES[:10], ids=[c[0] for c in CASES[:10]])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name, job, sql, ordered):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), odd, sql, ordered=ordered)
