@@ -179,9 +179,10 @@ def ingest_filings(
     if written:
         # The quarantine is independent of the lake partitions and is written
         # alongside them; status records follow only once both are in place.
-        quarantine = plan.skipped().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         with ThreadPoolExecutor(max_workers=1) as pool:
-            pending = pool.submit(quarantine.partitionBy("filed_date").parquet, quarantine_path)
+            pending = pool.submit(
+                L.replace_partitions, plan.skipped(), quarantine_path, written, schemas.QUARANTINE
+            )
             L.write_partitions(plan.lake_rows(), lake_path, written)
             pending.result()
         status = plan.status(written_at)

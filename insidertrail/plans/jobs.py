@@ -280,7 +280,7 @@ def _ingest_everything(spark: SparkSession, tables_dir: str) -> str:
 def skipped_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine an ingest of every landed date writes, read back."""
     root = _ingest_everything(spark, tables_dir)
-    return spark.read.parquet(f"{root}/quarantine").select(
+    return L.read_quarantine(spark, f"{root}/quarantine").select(
         "filed_date", "segment", "line_no", "accession_number", "filing_dir", "reason"
     )
 

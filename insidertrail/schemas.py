@@ -112,3 +112,14 @@ FILING_HEADER = [
     "officer_title",
 ]
 TRANSACTION_FIELDS = [f.name for f in TRANSACTION.fields]
+
+# Quarantine beside the lake: index entries of written dates whose filing
+# could not be read, with the deciding reason.
+QUARANTINE = _struct(
+    ("segment", _L),
+    ("line_no", _I),
+    ("accession_number", _S),
+    ("filing_dir", _S),
+    ("reason", _S),
+    ("filed_date", _D),
+)

@@ -44,10 +44,11 @@ def _as_dates(dates: Iterable) -> list[dt.date]:
     return sorted(set(out))
 
 
-def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[dt.date]:
-    """Replace the partitions of ``dates`` with ``rows`` (rows of other dates
-    are ignored), leaving every other date untouched.  Returns the dates
-    written empty.
+def replace_partitions(rows: DataFrame, path: str, dates: Iterable, schema) -> list[dt.date]:
+    """Replace the ``filed_date`` partitions of ``dates`` under ``path`` with
+    ``rows`` (rows of other dates are ignored), leaving every other date
+    untouched; dates without rows become empty, typed partitions.  Returns
+    the dates written empty.
 
     ``rebalance`` on the partition column lets adaptive execution split a
     date holding a large share of the rows over several writers and merge
@@ -57,7 +58,7 @@ def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[d
     days = _as_dates(dates)
     if not days:
         return []
-    data = rows.select(*schemas.LAKE_NAMES).filter(F.col("filed_date").isin(days))
+    data = rows.select(*[f.name for f in schema.fields]).filter(F.col("filed_date").isin(days))
     # Which dates get rows is a small aggregate (only the partition column is
     # read); the remaining dates are replaced by empty partitions.
     with_rows = {r.filed_date for r in data.select("filed_date").distinct().collect()}
@@ -67,23 +68,33 @@ def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[d
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("filed_date")
-            .parquet(lake_path)
+            .parquet(path)
         )
     empty = [d for d in days if d not in with_rows]
-    replace_with_empty(spark, lake_path, empty)
+    _write_empty(spark, path, empty, schema)
     return empty
 
 
-def replace_with_empty(spark: SparkSession, lake_path: str, dates: Iterable, concurrency: int = 8) -> None:
-    """Make each of ``dates`` an empty, typed partition.  Each is a tiny
-    write job of its own, so they are submitted concurrently."""
-    no_rows = spark.createDataFrame([], schemas.LAKE).drop("filed_date")
-    days = _as_dates(dates)
+def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[dt.date]:
+    """Replace the lake partitions of ``dates`` with ``rows``; see
+    ``replace_partitions``."""
+    return replace_partitions(rows, lake_path, dates, schemas.LAKE)
+
+
+def replace_with_empty(spark: SparkSession, lake_path: str, dates: Iterable) -> None:
+    """Make each of ``dates`` an empty, typed lake partition."""
+    _write_empty(spark, lake_path, _as_dates(dates), schemas.LAKE)
+
+
+def _write_empty(spark: SparkSession, path: str, days: list, schema, concurrency: int = 8) -> None:
+    """Each empty partition is a tiny write job of its own, so they are
+    submitted concurrently."""
     if not days:
         return
+    no_rows = spark.createDataFrame([], schema).drop("filed_date")
 
     def write(day: dt.date) -> None:
-        no_rows.write.mode("overwrite").parquet(partition_path(lake_path, day))
+        no_rows.write.mode("overwrite").parquet(partition_path(path, day))
 
     with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(days)))) as pool:
         list(pool.map(write, days))
@@ -196,3 +207,10 @@ def partition_calendar(spark: SparkSession, start, end) -> DataFrame:
             F.lit(".idx"),
         ).alias("index_url"),
     )
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine of skipped entries, with its fixed schema."""
+    if not _fs_exists(spark, path):
+        return spark.createDataFrame([], schemas.QUARANTINE)
+    return spark.read.schema(schemas.QUARANTINE).option("basePath", path).parquet(path)

@@ -48,9 +48,7 @@ def ingest_batch(
     if not written:
         return
     L.write_partitions(plan.lake_rows(), lake_path, written)
-    plan.skipped().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "filed_date"
-    ).parquet(quarantine_path)
+    L.replace_partitions(plan.skipped(), quarantine_path, written, schemas.QUARANTINE)
     plan.status(written_at).write.mode("overwrite").parquet(f"{status_path}/batch={batch_id}")
 
 

@@ -126,3 +126,13 @@ def test_rerun_changes_nothing(spark, scratch):
     first = L.partition_fingerprints(L.read_lake(spark, f"{scratch}/lake")).collect()
     ingest_filings(*args)
     assert L.partition_fingerprints(L.read_lake(spark, f"{scratch}/lake")).collect() == first
+
+
+def test_rerun_replaces_quarantine_of_fixed_date(spark, scratch):
+    paths = (f"{scratch}/lake", f"{scratch}/status", f"{scratch}/q")
+    bad = _landed_day(spark, doc_body=ownership_xml(txns=[transaction(shares="1,000")]))
+    ingest_filings(spark, bad, *paths)
+    assert L.read_quarantine(spark, paths[2]).count() == 1
+    ingest_filings(spark, _landed_day(spark), *paths)
+    assert L.read_quarantine(spark, paths[2]).count() == 0
+    assert L.read_lake(spark, paths[0]).count() == 2
