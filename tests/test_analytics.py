@@ -98,3 +98,15 @@ def test_code_summary_counts_raw_repeats(spark):
     df = lake(spark, [lake_row()] * 3 + [lake_row(transaction_code="", price_per_share=None)])
     out = {r.transaction_code: (r.n, r.gross_value) for r in A.code_summary(df).collect()}
     assert out == {"P": (3, 3000.0), "": (1, None)}
+
+
+def test_as_of_overrides_the_data_anchor(spark):
+    rows = [
+        lake_row(transaction_date=D(2026, 3, 31), owner_cik=1, transaction_seq=0),
+        lake_row(transaction_date=D(2026, 2, 20), owner_cik=2, transaction_seq=0, issuer_cik=2002),
+    ]
+    _, flows, txns = marts(spark, rows)
+    assert A.flow_kpis(flows).first().issuers == 1
+    assert A.flow_kpis(flows, as_of="2026-03-01").first().issuers == 2
+    assert A.anchor_date(flows, as_of="2026-03-01").first().max_date == D(2026, 3, 1)
+    assert A.net_flow_leaders(flows, days=90).count() == 2
