@@ -110,3 +110,17 @@ def test_as_of_overrides_the_data_anchor(spark):
     assert A.flow_kpis(flows, as_of="2026-03-01").first().issuers == 2
     assert A.anchor_date(flows, as_of="2026-03-01").first().max_date == D(2026, 3, 1)
     assert A.net_flow_leaders(flows, days=90).count() == 2
+
+
+def test_entity_queries_restricted_to_one_cik(spark):
+    rows = [
+        lake_row(issuer_cik=10, owner_cik=1, transaction_seq=0),
+        lake_row(issuer_cik=20, owner_cik=1, transaction_seq=0, transaction_code="A", price_per_share=None),
+        lake_row(issuer_cik=20, owner_cik=2, transaction_seq=1, transaction_code="S", acquired_disposed="D"),
+    ]
+    _, _, txns = marts(spark, rows)
+    assert {r.owner_cik for r in A.issuer_owners(txns, issuer_cik=20).collect()} == {1, 2}
+    positions = {r.issuer_cik: (r.bought, r.sold, r.net) for r in A.owner_positions(txns, owner_cik=1).collect()}
+    assert positions == {10: (1000.0, None, 1000.0), 20: (None, None, None)}
+    assert sorted(r.flag for r in A.owner_history(txns, owner_cik=1).collect()) == ["", "FIRST BUY"]
+    assert A.issuer_history(txns, issuer_cik=20).count() == 2
