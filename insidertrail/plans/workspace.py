@@ -1,35 +1,22 @@
-"""Where jobs write: a fresh folder under the session's checkpoint folder.
+"""Where jobs write: a fresh folder that all machines of the session share.
 
-On a cluster ``spark.checkpoint.dir`` names shared storage that every
-executor can reach; jobs never fall back to a machine-local temporary folder.
-Each run takes a new, uniquely named subfolder, so nothing a job writes can
-collide with or remove anything it did not make in the same run.
+``spark.checkpoint.dir`` names that storage; a session without it uses its
+warehouse folder, which executors share as well.  Each run takes a new,
+uniquely named subfolder, so nothing a job writes can collide with or remove
+anything it did not make in the same run.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
-
-    Only a local-mode session (one machine, as in tests) without a setting
-    gets its own fresh scratch folder; a cluster session must name shared
-    storage in ``spark.checkpoint.dir``.
-    """
+    """The session's checkpoint folder, or else one in its warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: jobs that write need a shared folder"
-            )
-        root = tempfile.mkdtemp(prefix="insidertrail-")
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
