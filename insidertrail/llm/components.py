@@ -19,7 +19,8 @@ def _hooked(edges: DataFrame, smaller_only: bool) -> DataFrame:
         pairs = pairs.union(pairs.select(F.col("near").alias("node"), F.col("node").alias("near")))
     least = pairs.groupBy("node").agg(F.min("near").alias("root"))
     least = least.withColumn("root", F.least("node", "root"))
-    hung = pairs.join(least, "node")
+    # Rebalanced, the join shuffles both sides anew, and Spark may split a node with many links.
+    hung = pairs.join(least.hint("rebalance"), "node")
     if smaller_only:
         moved = hung.select(F.col("near").alias("a"), F.col("root").alias("b")).union(
             least.select(F.col("node").alias("a"), F.col("root").alias("b"))

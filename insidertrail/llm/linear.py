@@ -14,23 +14,23 @@ def _descend(slope, x: np.ndarray, steepest: float, rounds: int) -> tuple[np.nda
 
     `slope` gives the loss's derivative for each row's score.
     """
-    step = 1 / (steepest * ((x * x).sum(axis=1).mean() + 1))
+    step = 1 / (steepest * (np.einsum("ij,ij->", x, x) / len(x) + 1))
     weights = before = np.zeros(x.shape[1] + 1, np.float64)
     for t in range(rounds):
         ahead = weights + t / (t + 3) * (weights - before)
-        rate = slope(x @ ahead[:-1] + ahead[-1]) / len(x)
-        gradient = np.r_[rate @ x, rate.sum()] + 1e-4 * np.r_[ahead[:-1], 0]
+        rate = slope(x @ ahead[:-1].astype(x.dtype) + ahead[-1]) / len(x)
+        gradient = np.r_[rate.astype(x.dtype) @ x, rate.sum()] + 1e-4 * np.r_[ahead[:-1], 0]
         before, weights = weights, ahead - step * gradient
     return weights[:-1], weights[-1]
 
 
-def support_vectors(x: np.ndarray, positive: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, float]:
+def support_vectors(x: np.ndarray, positive: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, float]:
     """A linear support vector machine with squared hinge loss; both classes weigh the same."""
     side = np.where(positive, 1.0, -1.0)
     weight = len(side) / 2 / np.where(positive, max(1, positive.sum()), max(1, (~positive).sum()))
     return _descend(lambda score: -2 * weight * side * np.maximum(0, 1 - side * score), x, 2 * weight.max(), rounds)
 
 
-def logistic(x: np.ndarray, positive: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, float]:
+def logistic(x: np.ndarray, positive: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, float]:
     """Logistic regression."""
     return _descend(lambda score: sigmoid(score) - positive, x, 0.25, rounds)

@@ -9,7 +9,8 @@ their full shingle sets have been compared.
 A bucket never yields all its pairs.  First each class is tried with the one
 before it and with the first one of its bucket; this joins most large groups.
 Only classes that are still apart from others of their bucket are then
-compared with those others, in blocks of bounded size.
+compared with those others, in blocks of bounded size, and a class yields one
+link for each group that it joins.
 """
 
 from __future__ import annotations
@@ -51,13 +52,13 @@ def sketched(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text: st
 
 
 def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """Rows (bucket, id, before, first) of the buckets that hold several classes."""
+    """Rows (band, bucket, id, before, first) of the buckets that hold several classes."""
     bytes_each = 2 * BAND
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", i * bytes_each + 1, F.lit(bytes_each))),
     )
-    rows = classes.select("id", F.explode(bands).alias("bucket"))
+    rows = classes.select("id", F.posexplode(bands).alias("band", "bucket"))
     in_order = Window.partitionBy("bucket").orderBy("id")
     return (
         rows.withColumn("before", F.lag("id").over(in_order))
@@ -105,14 +106,23 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_apart(shared: DataFrame, joined: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Promising pairs in common buckets whose classes are not yet connected.
+def _shared_sizes(one: np.ndarray, sets: pa.ListArray) -> np.ndarray:
+    """How many members each of the non-empty sets has in common with the sorted set `one`."""
+    ends = sets.offsets.to_numpy()
+    members = sets.values.to_numpy()[ends[0] : ends[-1]].view(np.uint64)
+    place = np.minimum(np.searchsorted(one, members), len(one) - 1)
+    return np.add.reduceat((one[place] == members).astype(np.int64), ends[:-1] - ends[0])
+
+
+def _links_apart(shared: DataFrame, joined: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links in common buckets between classes that are not yet connected.
 
     Of each bucket, the members outside its largest component are compared with
     all its members.  Both sides are cut into blocks, so no group of rows grows
-    with the bucket.  Buckets of up to three have had all their pairs tried.
+    with the bucket.  A pair is compared in the first band that it shares.
+    Buckets of up to three have had all their pairs tried.
     """
-    rows = shared.select("bucket", "id").join(joined.toDF("id", "component"), "id", "left")
+    rows = shared.select("band", "bucket", "id").join(joined.toDF("id", "component"), "id", "left")
     rows = rows.withColumn("component", F.coalesce("component", "id"))
     buckets = (
         rows.groupBy("bucket", "component").count()
@@ -126,30 +136,37 @@ def _pairs_apart(shared: DataFrame, joined: DataFrame, classes: DataFrame, simil
             F.ceil(F.col("members") / BLOCK).cast("int").alias("all_blocks"),
         )
     )
-    rows = rows.join(stored(buckets, "buckets-apart"), "bucket").join(classes.select("id", "registers"), "id")
+    rows = rows.join(stored(buckets, "buckets-apart"), "bucket")
+    rows = rows.join(classes.select("id", "registers").join(sets, "id"), "id")
     block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    row = ["band", "bucket", "id", "component", "registers", "shingles"]
     apart = rows.where("component != main").select(
-        "bucket", block("apart_blocks").alias("i"), each("all_blocks").alias("j"), "id", "component", "registers", F.lit(True).alias("apart")
-    )
-    every = rows.select(
-        "bucket", each("apart_blocks").alias("i"), block("all_blocks").alias("j"), "id", "component", "registers", F.lit(False).alias("apart")
+        *row, block("apart_blocks").alias("i"), each("all_blocks").alias("j"), F.lit(True).alias("apart")
     )
+    every = rows.select(*row, each("apart_blocks").alias("i"), block("all_blocks").alias("j"), F.lit(False).alias("apart"))
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, parts = group["id"].to_numpy(), group["component"].to_numpy()
-        sketch = _sketch_matrix(group["registers"])
+        band, ids, parts = group["band"][0].as_py(), group["id"].to_numpy(), group["component"].to_numpy()
+        sketch, sets = _sketch_matrix(group["registers"]), group["shingles"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy()
         apart = group["apart"].to_numpy(zero_copy_only=False)
-        others = np.flatnonzero(~apart)
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        others, links = np.flatnonzero(~apart), {"a": [], "b": []}
         for x in np.flatnonzero(apart):
             near = others[parts[others] != parts[x]]
-            near = near[_possible((sketch[near] == sketch[x]).mean(axis=1), similarity)]
-            a.append(np.minimum(ids[near], ids[x]))
-            b.append(np.maximum(ids[near], ids[x]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+            same = sketch[near] == sketch[x]
+            earlier = same[:, : band * BAND].reshape(len(near), band, BAND).all(axis=2).any(axis=1)
+            near = near[_possible(same.mean(axis=1), percent / 100) & ~earlier]
+            if not len(near):
+                continue
+            common = _shared_sizes(sets[int(x)].values.to_numpy().view(np.uint64), sets.take(pa.array(near)))
+            near = near[100 * common >= percent * (sizes[near] + sizes[x] - common)]
+            near = near[np.unique(parts[near], return_index=True)[1]]
+            links["a"].extend([ids[x]] * len(near))
+            links["b"].extend(ids[near])
+        return pa.table(links, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    return apart.union(every).groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    return apart.union(every).groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -189,8 +206,7 @@ def near_duplicates(
     candidates = stored(_promising(first_tries, classes, similarity), "pairs")
     sets = stored(_full_sets(docs, shared.select("id").distinct(), shingle, id_col, text), "sets")
     links = stored(_links(candidates, sets, percent), "links")
-    apart = stored(_pairs_apart(shared, components(links), classes, similarity), "pairs-apart")
-    links = links.union(_links(apart, sets, percent))
+    links = links.union(_links_apart(shared, components(links), classes, sets, percent))
     copies = (
         filled.join(equal.where("copies > 1").select("set_hash", "id"), "set_hash")
         .select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
