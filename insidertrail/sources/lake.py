@@ -158,7 +158,8 @@ def partition_fingerprints(lake: DataFrame) -> DataFrame:
     """Per filed date: rows, distinct filings, amendment rows and an
     order-independent content hash (two 64-bit row hashes summed exactly as
     decimals), equal for equal multisets of rows."""
-    cols = [c for c in schemas.LAKE_NAMES]
+    # A hash passes over NULLs, so it also takes in which columns are NULL.
+    cols = [*schemas.LAKE_NAMES, F.array(*[F.col(c).isNull() for c in schemas.LAKE_NAMES])]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("salt"), *cols).cast("decimal(38,0)")
     per = lake.groupBy("filed_date").agg(

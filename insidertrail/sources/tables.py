@@ -44,14 +44,3 @@ def partition_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lake_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw lake stored in a tables folder."""
     return read_table(spark, tables_dir, "lake_transactions", schemas.LAKE)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's parallelism when it arrives in fewer
-    partitions than that (one large file, one row group), before per-row
-    parsing.  A scan of many files already has enough partitions and is left
-    alone, so at scale this adds no shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)

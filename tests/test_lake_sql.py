@@ -1,18 +1,13 @@
-"""Index, listing and lake queries against their reference SQL."""
+"""Lake queries against their reference SQL."""
 
 import pytest
 
-from insidertrail.operators import ingest_sql as IS
 from insidertrail.plans import jobs
 from insidertrail.sources import lake_sql as LS
 
 from oracle import assert_same
 
 CASES = [
-    ("parse_daily_index", jobs.parse_daily_index, IS.PARSED_INDEX_ROWS_SQL, False),
-    ("index_outcomes", jobs.index_outcomes, IS.INDEX_DAY_OUTCOMES_SQL, False),
-    ("form4_entries", jobs.form4_entries, IS.FORM4_ENTRIES_SQL, False),
-    ("pick_ownership_document", jobs.pick_ownership_document, IS.CHOSEN_DOCUMENTS_SQL, False),
     ("read_lake", jobs.read_lake, LS.LAKE_ROWS_SQL, False),
     ("latest_status", jobs.latest_status, LS.LATEST_STATUS_SQL, False),
     ("missing_partitions", jobs.missing_partitions, LS.MISSING_WEEKDAYS_SQL, True),

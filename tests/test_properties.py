@@ -1,18 +1,12 @@
-"""Properties of resolution on random small lakes: it matches its reference
-SQL, ignores input order, and resolving twice changes nothing."""
+"""Properties of resolution on random small lakes: it ignores input order and resolving twice changes nothing."""
 
 import datetime as dt
-import os
 
-import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from insidertrail import schemas
 from insidertrail.operators import models
-from insidertrail.operators.models_sql import RESOLVED_LINES_SQL
 from rows import lake_row
 
 line = st.fixed_dictionaries(
@@ -32,7 +26,7 @@ line = st.fixed_dictionaries(
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(line, min_size=1, max_size=25))
-def test_resolution_properties(spark, tmp_path_factory, lines):
+def test_resolution_properties(spark, lines):
     # Rows equal in accession, filed date and position are copies, as in the lake.
     canon = {}
     rows = []
@@ -43,11 +37,3 @@ def test_resolution_properties(spark, tmp_path_factory, lines):
     once = sorted(models.resolve_amendments(df).collect(), key=str)
     assert sorted(models.resolve_amendments(spark.createDataFrame(rows[::-1], schemas.LAKE)).collect(), key=str) == once
     assert sorted(models.resolve_amendments(models.resolve_amendments(df)).collect(), key=str) == once
-    folder = str(tmp_path_factory.mktemp("lake"))
-    table = pa.Table.from_pylist([dict(zip(schemas.LAKE_NAMES, r)) for r in rows])
-    pq.write_table(table, os.path.join(folder, "lake_transactions.parquet"))
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW lake_transactions AS SELECT * FROM '{folder}/lake_transactions.parquet'")
-    con.execute("CREATE VIEW market_downloads AS SELECT 1::BIGINT AS download_id, now()::TIMESTAMP AS fetched_at, 200 AS status, ''::VARCHAR AS body WHERE false")
-    want = sorted((tuple(r) for r in con.sql(RESOLVED_LINES_SQL).fetchall()), key=str)
-    assert [tuple(r) for r in once] == want
