@@ -50,19 +50,22 @@ class LandedTables:
 
 @dataclass
 class IngestPlan:
-    """Lazy frames of one ingest; ``outcomes`` carries each entry's parse."""
+    """Frames of one ingest; ``outcomes`` carries each entry's parse."""
 
     day_outcomes: DataFrame
     entries: DataFrame
     outcomes: DataFrame
 
     @classmethod
-    def build(cls, landed: LandedTables) -> "IngestPlan":
-        parsed_index = I.parse_daily_index(landed.segments)
-        days = I.index_outcomes(landed.segments, parsed_index)
-        entries = I.form4_entries(landed.segments, parsed_index, days)
-        parsed_docs = I.parse_filings(landed.documents)
-        outcomes = I.filing_outcomes(entries, landed.listings, parsed_docs, landed.documents)
+    def build(cls, landed: LandedTables, derivatives: bool = False) -> "IngestPlan":
+        """The index is parsed once and stored, since days and entries both
+        need it; listings and documents are read once, by the outcomes."""
+        index = workspace.stored(I.read_index(landed.segments), "index")
+        days = I.index_outcomes(index)
+        entries = I.form4_entries(index, days)
+        outcomes = I.filing_outcomes(
+            entries, I.read_listings(landed.listings), I.read_documents(landed.documents, derivatives)
+        )
         return cls(days, entries, outcomes)
 
     def staged(self, spark: SparkSession, folder: str) -> "IngestPlan":

@@ -38,20 +38,14 @@ def flag_first_buys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.flag_first_buys(ModelGraph.from_tables(spark, tables_dir).staged)
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = workspace.fresh_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def insider_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flow mart, written as a table and read back."""
-    return _written(spark, ModelGraph.from_tables(spark, tables_dir).flows, "insider_flows")
+    return workspace.stored(ModelGraph.from_tables(spark, tables_dir).flows, "insider_flows")
 
 
 def owner_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The owner mart, written as a table and read back."""
-    return _written(spark, ModelGraph.from_tables(spark, tables_dir).txns, "owner_transactions")
+    return workspace.stored(ModelGraph.from_tables(spark, tables_dir).txns, "owner_transactions")
 
 
 def index_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,11 +226,12 @@ def parse_daily_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.index_outcomes(tables.index_segments(spark, tables_dir))
+    return ingest.index_outcomes(ingest.read_index(tables.index_segments(spark, tables_dir)))
 
 
 def form4_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.form4_entries(tables.index_segments(spark, tables_dir))
+    index = workspace.stored(ingest.read_index(tables.index_segments(spark, tables_dir)), "index")
+    return ingest.form4_entries(index, ingest.index_outcomes(index))
 
 
 def pick_ownership_document(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,12 +40,13 @@ def test_index_rows_and_outcomes(spark):
     rows = I.parse_daily_index(seg).filter(f"filed_date = '{DAY}'").orderBy("line_no").collect()
     assert [r.company_name for r in rows] == ["ORCHARD PARTNERS 2019", "SOME ONE", "FUND CO"]
     assert rows[0].cik == 7000123 and rows[2].form_type == "SC 13G/A"
-    out = {r.filed_date: (r.outcome, r.index_rows, r.form4_entries) for r in I.index_outcomes(seg).collect()}
+    out = {r.filed_date: (r.outcome, r.index_rows, r.form4_entries) for r in I.index_outcomes(I.read_index(seg)).collect()}
     assert out[DAY] == ("ok", 3, 2)
     assert out[DAY2][0] == "failed" and out[dt.date(2026, 4, 6)][0] == "failed"
     assert out[dt.date(2026, 4, 3)] == ("empty", 0, 0) and out[dt.date(2026, 4, 7)][0] == "empty"
     assert out[dt.date(2026, 4, 8)][0] == "failed" and out[dt.date(2026, 4, 9)][0] == "failed"
-    entries = I.form4_entries(seg).orderBy("line_no").collect()
+    index = I.read_index(seg)
+    entries = I.form4_entries(index, I.index_outcomes(index)).orderBy("line_no").collect()
     assert [e.accession_number for e in entries] == ["0007000123-26-000009", "0007000123-26-000010"]
     assert entries[0].filing_dir == "/Archives/edgar/data/5000456/000700012326000009"
     assert entries[1].is_amendment_form

@@ -7,7 +7,7 @@ import pytest
 from insidertrail import schemas
 from insidertrail.operators import ingest
 from insidertrail.sources import lake
-from landed import FETCHED
+from landed import FETCHED, ownership_xml, transaction
 from rows import lake_row
 
 DAY = dt.date(2026, 4, 1)
@@ -59,3 +59,38 @@ def test_fingerprint_tells_columns_apart(spark):
         for values in ({"shares": 5.0, "price_per_share": None}, {"shares": None, "price_per_share": 5.0})
     ]
     assert prints[0] != prints[1]
+
+
+def _parsed(spark, body):
+    documents = spark.createDataFrame([(DAY, "/d", "f.xml", 200, FETCHED, body)], schemas.FILING_DOCUMENTS)
+    return ingest.parse_filings(documents).first()
+
+
+def test_transactions_at_any_depth_in_document_order(spark):
+    early, deep = transaction(shares="1"), f"<extra><more>{transaction(shares='3')}</more></extra>"
+    body = ownership_xml(txns=[transaction(shares="2"), deep, f"<!-- {transaction(shares='9')} -->"])
+    found = _parsed(spark, body.replace("<nonDerivativeTable>", early + "<nonDerivativeTable>"))
+    assert found.ok and [t.shares for t in found.transactions] == [1.0, 2.0, 3.0]
+
+
+@pytest.mark.parametrize(
+    "change,ok",
+    [
+        (lambda body: body + "<!-- end -->\n", True),
+        (lambda body: body.replace("?>", "?><!-- start --><!DOCTYPE ownershipDocument>"), True),
+        (lambda body: body + body.split("?>")[1], False),
+        (lambda body: body + "<other/>", False),
+        (lambda body: body + "text", False),
+        (lambda body: body.replace("</issuer>", ""), False),
+        (lambda body: body.replace("ownershipDocument", "otherDocument"), False),
+    ],
+)
+def test_one_well_formed_root(spark, change, ok):
+    assert _parsed(spark, change(ownership_xml())).ok == ok
+
+
+@pytest.mark.parametrize("body,absent", [("{}", True), ('{"directory": {}}', True), ('{"directory": 1}', False), ("[]", False), ("{} x", False)])
+def test_listing_without_files(spark, body, absent):
+    listings = spark.createDataFrame([(DAY, "/d", 200, FETCHED, body)], schemas.LISTINGS)
+    found = ingest.read_listings(listings).first()
+    assert (found.listing_ok, found.list_absent) == (False, absent)
