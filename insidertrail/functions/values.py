@@ -36,6 +36,11 @@ def blank_to_null(c: Column) -> Column:
     return F.when(s != "", s)
 
 
+def folded(c: Column) -> Column:
+    """Text without its white space and differences of case, for comparison."""
+    return F.lower(F.upper(F.translate(c, WHITESPACE, "")))
+
+
 def number_ok(c: Column) -> Column:
     """NULL text is fine (absent); present text must be a plain number."""
     return c.isNull() | c.rlike(NUMBER_PATTERN)

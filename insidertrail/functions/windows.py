@@ -1,9 +1,9 @@
 """Trailing windows anchored on the data's own latest date.
 
 "Last N days" means ``transaction_date > anchor - N``: N calendar days that
-include the anchor, with no upper bound.  The anchor is a one-row aggregate,
-joined as a broadcast (its size is exactly one row), so the filter stays a
-plain column comparison inside whole-stage codegen.
+include the anchor, with no upper bound.  The anchor is a scalar subquery, so
+the date bound is a plain filter that Spark moves below amendment resolution
+and into the scan.
 """
 
 from __future__ import annotations
@@ -26,5 +26,4 @@ def anchor_frame(df: DataFrame, date_col: str = "transaction_date", as_of=None)
 
 def trailing(df: DataFrame, anchor: DataFrame, days: int, date_col: str = "transaction_date") -> DataFrame:
     """Rows of ``df`` with ``date_col > anchor - days``."""
-    joined = df.crossJoin(F.broadcast(anchor))
-    return joined.filter(F.col(date_col) > F.date_sub(F.col("anchor"), int(days))).drop("anchor")
+    return df.filter(F.col(date_col) > F.date_sub(anchor.scalar(), int(days)))

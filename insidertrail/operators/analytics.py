@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from insidertrail.functions import links
+from insidertrail.functions import values as V
 from insidertrail.functions.windows import anchor_frame, trailing
 
 OPEN_MARKET = ("P", "S")
@@ -242,14 +243,17 @@ def issuer_info(txns: DataFrame, issuer_cik=None) -> DataFrame:
     )
 
 
-def issuer_daily_net(txns: DataFrame, issuer_cik=None) -> DataFrame:
-    """Per issuer and date: the sum of signed values of P and S rows (NULL on
-    a day with no priced row)."""
+def daily_net(txns: DataFrame, issuer_cik=None) -> DataFrame:
+    """Per issuer and date, in no order: the sum of signed values of P and S
+    rows (NULL on a day with no priced row)."""
     rows = _only(txns, "issuer_cik", issuer_cik).filter(F.col("transaction_code").isin(*OPEN_MARKET))
-    return (
-        rows.groupBy("issuer_cik", "transaction_date")
-        .agg(F.sum("signed_value").alias("net"))
-        .orderBy(F.col("issuer_cik").asc_nulls_last(), F.col("transaction_date").asc_nulls_last())
+    return rows.groupBy("issuer_cik", "transaction_date").agg(F.sum("signed_value").alias("net"))
+
+
+def issuer_daily_net(txns: DataFrame, issuer_cik=None) -> DataFrame:
+    """``daily_net``, by issuer and date."""
+    return daily_net(txns, issuer_cik).orderBy(
+        F.col("issuer_cik").asc_nulls_last(), F.col("transaction_date").asc_nulls_last()
     )
 
 
@@ -310,6 +314,34 @@ def issuer_history(txns: DataFrame, issuer_cik=None) -> DataFrame:
     )
 
 
+def issuer_name_variants(txns: DataFrame) -> DataFrame:
+    """Every name of the issuers that spell one name in several ways, with its
+    row count and whether it is the one to display: the most frequent, on a tie
+    the first.
+
+    Spellings differ in case or white space only.  Rows without a stated issuer
+    or name are left out; an issuer that only took another name is not listed.
+    The windows hold one row per name of an issuer.
+    """
+    name = F.col("issuer_name")
+    names = (
+        txns.filter((F.col("issuer_cik") != 0) & ~V.is_blank(name))
+        .groupBy("issuer_cik", "issuer_name")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("_folded", V.folded(name))
+    )
+    issuer = Window.partitionBy("issuer_cik")
+    spelled = names.withColumns({
+        "_spellings": F.count(F.lit(1)).over(Window.partitionBy("issuer_cik", "_folded")),
+        "_place": F.row_number().over(issuer.orderBy(F.desc("rows"), "issuer_name")),
+    })
+    return (
+        spelled.withColumn("_most", F.max("_spellings").over(issuer))
+        .filter("_most > 1")
+        .select("issuer_cik", "issuer_name", "rows", (F.col("_place") == 1).alias("is_display"))
+    )
+
+
 # --- owner pages -----------------------------------------------------------
 
 
@@ -317,18 +349,11 @@ def owner_info(txns: DataFrame, owner_cik=None) -> DataFrame:
     """Per owner: a name, the distinct roles held joined by `` · `` (sorted)
     and a link.  Roles are made distinct per owner before they are gathered."""
     rows = _only(txns, "owner_cik", owner_cik)
-    names = rows.groupBy("owner_cik").agg(F.min("owner_name").alias("owner_name"))
-    roles = (
-        rows.filter(F.col("owner_role").isNotNull())
-        .select(F.col("owner_cik").alias("_cik"), "owner_role")
-        .distinct()
-        .groupBy("_cik")
-        .agg(F.array_join(F.array_sort(F.collect_list("owner_role")), " · ").alias("roles"))
-    )
-    out = names.join(roles, names["owner_cik"].eqNullSafe(roles["_cik"]), "left")
-    return out.select(
-        "owner_cik", "owner_name", "roles", links.edgar_company_link("owner_cik").alias("edgar_owner")
-    )
+    per_role = rows.groupBy("owner_cik", "owner_role").agg(F.min("owner_name").alias("owner_name"))
+    roles = F.array_sort(F.collect_list("owner_role"))
+    return per_role.groupBy("owner_cik").agg(
+        F.min("owner_name").alias("owner_name"), F.array_join(roles, " · ").alias("roles")
+    ).select("owner_cik", "owner_name", "roles", links.edgar_company_link("owner_cik").alias("edgar_owner"))
 
 
 def owner_positions(txns: DataFrame, owner_cik=None) -> DataFrame:
@@ -359,6 +384,45 @@ def owner_history(txns: DataFrame, owner_cik=None) -> DataFrame:
     ).orderBy(F.col("owner_cik").asc_nulls_last(), F.col("transaction_date").desc_nulls_last())
 
 
+RELATIONSHIP = ["is_director", "is_officer", "is_ten_percent_owner", "officer_title"]
+
+
+def owner_role_changes(lake: DataFrame, headers: DataFrame) -> DataFrame:
+    """Filed dates on which an owner reported another relationship to an issuer
+    than on the pair's previous reported date, with both relationships.
+
+    Reports are the lake's rows, superseded ones too, and the headers of earlier
+    filings.  Of a date's reports the last accession number counts, and of its
+    lines the last.  Titles matter for officers only, their case and white space
+    do not.  Rows without a stated owner or issuer are left out.
+    """
+    pair = ["owner_cik", "issuer_cik"]
+    cols = [*pair, "filed_date", "accession_number"]
+    reports = lake.select(*cols, "transaction_seq", *RELATIONSHIP).unionByName(
+        headers.select(*cols, F.lit(None).cast("int").alias("transaction_seq"), *RELATIONSHIP)
+    )
+    daily = (
+        reports.filter("owner_cik != 0 and issuer_cik != 0")
+        .groupBy(*pair, "filed_date")
+        .agg(F.max(F.struct("accession_number", "transaction_seq", *RELATIONSHIP)).alias("now"))
+    )
+    title = F.when(F.col("now.is_officer"), V.blank_to_null(V.folded(F.col("now.officer_title"))))
+    compared = F.struct("now.is_director", "now.is_officer", "now.is_ten_percent_owner", title.alias("title"))
+    before = F.lag(F.struct("filed_date", "now", "compared")).over(Window.partitionBy(*pair).orderBy("filed_date"))
+    return (
+        daily.withColumn("compared", compared)
+        .withColumn("before", before)
+        .filter(F.col("before").isNotNull() & ~F.col("compared").eqNullSafe(F.col("before.compared")))
+        .select(
+            *pair,
+            "filed_date",
+            *[F.col(f"now.{c}") for c in RELATIONSHIP],
+            F.col("before.filed_date").alias("previous_filed_date"),
+            *[F.col(f"before.now.{c}").alias(f"previous_{c}") for c in RELATIONSHIP],
+        )
+    )
+
+
 # --- raw lake --------------------------------------------------------------
 
 

@@ -21,6 +21,7 @@ PRICE_HARD_CAP = 2e6
 VALUE_CAP = 20e9
 
 OPEN_MARKET = ("P", "S")
+REPEATS_AT_ONCE = 10_000
 
 # Winner of a line key: amendments first, then the latest filed date, then the
 # greatest accession number.
@@ -155,62 +156,57 @@ OWNER_MART_COLUMNS = [
 ]
 
 
+def owner_lines(staged: DataFrame) -> DataFrame:
+    """The owner mart without its first-buy flag: every resolved, plausible row
+    with role, gross and signed value (the sign follows the code, never
+    ``acquired_disposed``)."""
+    gross = F.col("shares") * F.col("price_per_share")
+    code = F.col("transaction_code")
+    made = {
+        "owner_role": owner_role(),
+        "gross_value": gross,
+        "signed_value": F.when(code == "P", gross).when(code == "S", -gross),
+    }
+    return staged.filter(~F.col("is_implausible")).select(
+        *[made.get(c, F.col(c)).alias(c) for c in OWNER_MART_COLUMNS if c != "is_first_buy"]
+    )
+
+
 def owner_transactions(staged: DataFrame) -> DataFrame:
-    """Owner mart: every resolved, plausible row with role, gross and signed
-    value and the first-buy flag (sign follows the code, never
-    ``acquired_disposed``).
+    """Owner mart: ``owner_lines`` with the first-buy flag.
 
-    The first-buy dates are an aggregate joined back on (owner, issuer), with
-    null-safe keys so that a NULL CIK groups like a value; a skewed pair is
-    split by adaptive skew-join handling instead of landing in one window task.
+    Only purchases can be flagged, so only they are joined with the first-buy
+    dates of their (owner, issuer); the rest passes through.  The keys are
+    null-safe, so that a NULL CIK groups like a value, and adaptive skew handling
+    may split a pair with many purchases.
     """
-    plausible = staged.filter(~F.col("is_implausible"))
+    lines = owner_lines(staged)
+    is_buy = F.col("transaction_code").eqNullSafe("P")
+    buys = lines.filter(is_buy)
     firsts = flag_first_buys(staged).select(
         F.col("owner_cik").alias("_fo"), F.col("issuer_cik").alias("_fi"), "first_buy_date"
     )
-    joined = plausible.join(
+    flagged = buys.join(
         firsts,
-        plausible["owner_cik"].eqNullSafe(firsts["_fo"])
-        & plausible["issuer_cik"].eqNullSafe(firsts["_fi"]),
+        F.col("owner_cik").eqNullSafe(F.col("_fo")) & F.col("issuer_cik").eqNullSafe(F.col("_fi")),
         "left",
-    )
-    gross = F.col("shares") * F.col("price_per_share")
-    code = F.col("transaction_code")
-    return joined.select(
-        "accession_number",
-        "issuer_cik",
-        "issuer_name",
-        "issuer_symbol",
-        "owner_cik",
-        "owner_name",
-        owner_role().alias("owner_role"),
-        "filed_date",
-        "transaction_date",
-        "transaction_code",
-        "acquired_disposed",
-        "security_title",
-        "shares",
-        "price_per_share",
-        gross.alias("gross_value"),
-        F.when(code == "P", gross).when(code == "S", -gross).alias("signed_value"),
-        F.coalesce(
-            (code == "P") & (F.col("transaction_date") == F.col("first_buy_date")), F.lit(False)
-        ).alias("is_first_buy"),
-        "shares_owned_after",
-        "is_amendment",
-    )
+    ).withColumn("is_first_buy", F.coalesce(F.col("transaction_date") == F.col("first_buy_date"), F.lit(False)))
+    others = lines.filter(~is_buy).withColumn("is_first_buy", F.lit(False))
+    return flagged.select(*OWNER_MART_COLUMNS).union(others.select(*OWNER_MART_COLUMNS))
 
 
 def index_daily_returns(levels: DataFrame, series_keys: list[str] | None = None) -> DataFrame:
     """``close / previous close - 1`` per stored day; NULL for the first day
     and when the previous close is 0 or NULL.
 
-    One series is a few thousand rows (one per trading day), so a single
-    ordered window is right; pass ``series_keys`` to partition many series.
+    The previous close is that of the next lower date, so rows that repeat a
+    date all compare with the day before it (with its highest close, should that
+    day repeat too).  One series is a few thousand rows (one per trading day), so
+    a single ordered window is right; pass ``series_keys`` to partition many series.
     """
     keys = list(series_keys or [])
-    w = Window.partitionBy(*keys).orderBy(F.col("date").asc_nulls_first(), F.col("close").asc_nulls_first())
-    prev = F.lag("close").over(w)
+    earlier = Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
+    prev = F.when(F.col("date").isNotNull(), F.max(F.struct("date", "close")).over(earlier)["close"])
     ret = F.when(prev != 0, F.try_divide(F.col("close"), prev) - F.lit(1.0))
     return levels.select(*keys, "date", "close", ret.alias("daily_return"))
 
@@ -261,7 +257,13 @@ def superseded_lines(lake: DataFrame, salt_buckets: int = 32) -> DataFrame:
     with_rank = joined.withColumn(
         "_keep", F.col("_n") - F.when(is_copy & (first_copy == 1), 1).otherwise(0)
     )
-    out = with_rank.filter(F.col("_keep") > 0).select(
-        *cols, "winning_accession", "winning_is_amendment", F.explode(F.sequence(F.lit(1), F.col("_keep").cast("int"))).alias("_i")
+    # Repeats are expanded in two steps, so that no array grows with their number.
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_keep") - 1) / REPEATS_AT_ONCE))
+    rest = F.least(F.lit(REPEATS_AT_ONCE), F.col("_keep") - F.col("_chunk") * REPEATS_AT_ONCE)
+    row = [*cols, "winning_accession", "winning_is_amendment"]
+    return (
+        with_rank.filter(F.col("_keep") > 0)
+        .select(*row, "_keep", F.explode(chunks).alias("_chunk"))
+        .select(*row, F.explode(F.array_repeat(F.lit(0), rest.cast("int"))).alias("_i"))
+        .drop("_i")
     )
-    return out.drop("_i")

@@ -17,7 +17,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insidertrail import schemas
@@ -115,9 +115,27 @@ class IngestPlan:
             "accession_number", "filed_date", *schemas.FILING_HEADER,
             F.posexplode("transactions").alias("transaction_seq", "t"),
         )
-        cols = {n: F.col(n) for n in ["accession_number", "filed_date", "transaction_seq", *schemas.FILING_HEADER]}
-        cols.update({f: F.col("t")[f] for f in schemas.TRANSACTION_FIELDS})
-        return exploded.select(*[cols[n].alias(n) for n in schemas.LAKE_NAMES])
+        return exploded.select("*", "t.*").select(*schemas.LAKE_NAMES)
+
+    def derivative_rows(self) -> DataFrame:
+        """One row per derivative line of each parsed entry of a written date;
+        documents with a bad derivative line give none."""
+        parsed = self.outcomes.filter(F.col("outcome") == "parsed").join(
+            F.broadcast(self.written_dates()), "filed_date", "left_semi"
+        )
+        exploded = parsed.select(
+            "accession_number", "filed_date", *schemas.FILING_HEADER,
+            F.posexplode("derivatives").alias("transaction_seq", "t"),
+        )
+        return exploded.select("*", "t.line.*", "t.exercise_price").select(*schemas.DERIVATIVES.names)
+
+    def bad_derivatives(self) -> DataFrame:
+        """Quarantine: parsed entries of written dates with a bad derivative line."""
+        return (
+            self.outcomes.filter((F.col("outcome") == "parsed") & F.col("derivatives").isNull())
+            .join(F.broadcast(self.written_dates()), "filed_date", "left_semi")
+            .select("filed_date", "segment", "line_no", "accession_number", "filing_dir", F.lit("bad derivative line").alias("reason"))
+        )
 
     def skipped(self) -> DataFrame:
         """Quarantine: skipped entries of written dates, with the reason."""
@@ -142,15 +160,43 @@ class IngestPlan:
             F.coalesce("filings_attempted", F.lit(0)).cast("long").alias("filings_attempted"),
             F.coalesce("unparseable_filings", F.lit(0)).cast("long").alias("unparseable_filings"),
         )
-        rate = F.when(
-            F.col("filings_attempted") > 0,
-            F.expr("div(unparseable_filings * 20000 + filings_attempted, filings_attempted * 2)") / F.lit(10000.0),
-        ).otherwise(F.lit(0.0))
+        rate = F.coalesce(skip_rate(F.col("unparseable_filings"), F.col("filings_attempted")), F.lit(0.0))
         return base.select(
             "*", rate.alias("skip_rate"), F.lit(written_at).cast("timestamp").alias("written_at")
         )
 
 
+    def skips_by_agent(self) -> DataFrame:
+        """Per filing agent (the accession number's first part) and written date:
+        entries attempted, entries skipped by reason, the skip rate, and the rate
+        over all the agent's earlier dates (NULL on its first)."""
+        reasons = {"no_listing": I.NO_LISTING, "no_xml": I.NO_XML, "no_document": I.NO_DOCUMENT, "bad_document": I.BAD_DOCUMENT}
+        skipped = F.col("outcome") == "skipped"
+        per = (
+            self.outcomes.join(F.broadcast(self.written_dates()), "filed_date", "left_semi")
+            .groupBy(F.substring_index("accession_number", "-", 1).alias("agent"), "filed_date")
+            .agg(
+                F.count(F.lit(1)).alias("filings_attempted"),
+                F.count_if(skipped).alias("unparseable_filings"),
+                *[F.count_if(skipped & (F.col("reason") == text)).alias(name) for name, text in reasons.items()],
+            )
+        )
+        earlier = Window.partitionBy("agent").orderBy("filed_date").rowsBetween(Window.unboundedPreceding, -1)
+        return per.select(
+            "*",
+            skip_rate(F.col("unparseable_filings"), F.col("filings_attempted")).alias("skip_rate"),
+            skip_rate(
+                F.sum("unparseable_filings").over(earlier), F.sum("filings_attempted").over(earlier)
+            ).alias("prior_skip_rate"),
+        )
+
+
+def skip_rate(skipped: Column, attempted: Column) -> Column:
+    """Their ratio, rounded half up to four places in integer arithmetic; NULL when nothing was attempted."""
+    doubled = skipped * 20000 + attempted
+    return F.when(attempted > 0, (doubled - doubled % (attempted * 2)) / (attempted * 2) / F.lit(10000.0))
+
+
 @dataclass
 class IngestResult:
     written: list[dt.date]
@@ -168,8 +214,10 @@ def ingest_filings(
     dates=None,
     written_at=None,
     raise_on_failure: bool = True,
+    freshness_path: str | None = None,
 ) -> IngestResult:
-    """Ingest ``dates`` (default: every landed date) into the lake."""
+    """Ingest ``dates`` (default: every landed date) into the lake, and store the
+    public freshness record at ``freshness_path`` if that is given."""
     written_at = written_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     run = workspace.fresh_dir(spark, "ingest")
     plan = IngestPlan.build(landed.only(dates)).staged(spark, run)
@@ -190,8 +238,27 @@ def ingest_filings(
             pending.result()
         status = plan.status(written_at)
         L.append_status(status, status_path)
+        if freshness_path:
+            L.publish_freshness(status, freshness_path)
     else:
         status = spark.createDataFrame([], schemas.PARTITION_STATUS)
     if failed and raise_on_failure:
         raise FailedDatesError(failed)
     return IngestResult(written, failed, status, lake_path)
+
+
+def ingest_derivatives(
+    spark: SparkSession, landed: LandedTables, table_path: str, quarantine_path: str, dates=None
+) -> list[dt.date]:
+    """Write the derivative lines of ``dates`` (default: every landed date) to a
+    table of their own, partitioned by filed date; returns the dates written.
+
+    Dates that fail in ``ingest_filings`` are left untouched here too.  A document
+    with a bad derivative line gives no rows and goes to the quarantine.
+    """
+    run = workspace.fresh_dir(spark, "derivatives-run")
+    plan = IngestPlan.build(landed.only(dates), derivatives=True).staged(spark, run)
+    written = sorted(r.filed_date for r in plan.written_dates().collect())
+    L.replace_partitions(plan.bad_derivatives(), quarantine_path, written, schemas.QUARANTINE)
+    L.replace_partitions(plan.derivative_rows(), table_path, written, schemas.DERIVATIVES)
+    return written

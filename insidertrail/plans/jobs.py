@@ -14,6 +14,7 @@ from insidertrail.operators import analytics as A
 from insidertrail.operators import ingest, market, models, quality
 from insidertrail.plans import backfill, pages, publish, workspace
 from insidertrail.plans.ingest import IngestPlan, LandedTables
+from insidertrail.plans.ingest import ingest_derivatives as run_derivatives
 from insidertrail.plans.ingest import ingest_filings as run_ingest
 from insidertrail.plans.marts import ModelGraph, index_levels
 from insidertrail.sources import lake as L
@@ -60,7 +61,7 @@ def anchor_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lake_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.lake_status(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.lake_status(ModelGraph.from_tables(spark, tables_dir).lines)
 
 
 def flow_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def top_net_selling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filing_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.filing_volume(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.filing_volume(ModelGraph.from_tables(spark, tables_dir).lines)
 
 
 def cluster_buys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,19 +99,19 @@ def cluster_buys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def issuer_info(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.issuer_info(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.issuer_info(ModelGraph.from_tables(spark, tables_dir).lines)
 
 
 def issuer_daily_net(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.issuer_daily_net(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.issuer_daily_net(ModelGraph.from_tables(spark, tables_dir).lines)
 
 
 def issuer_running_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.issuer_running_flow(A.issuer_daily_net(ModelGraph.from_tables(spark, tables_dir).txns))
+    return A.issuer_running_flow(A.daily_net(ModelGraph.from_tables(spark, tables_dir).lines))
 
 
 def issuer_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.issuer_owners(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.issuer_owners(ModelGraph.from_tables(spark, tables_dir).lines)
 
 
 def issuer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,11 +119,11 @@ def issuer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def owner_info(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.owner_info(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.owner_info(ModelGraph.from_tables(spark, tables_dir).lines)
 
 
 def owner_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.owner_positions(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.owner_positions(ModelGraph.from_tables(spark, tables_dir).lines)
 
 
 def owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,23 +134,26 @@ def code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.code_summary(tables.lake_transactions(spark, tables_dir))
 
 
+def issuer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.issuer_name_variants(ModelGraph.from_tables(spark, tables_dir).lines)
+
+
+def owner_role_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.owner_role_changes(
+        tables.lake_transactions(spark, tables_dir), tables.filing_headers(spark, tables_dir)
+    )
+
+
 # --- checks ----------------------------------------------------------------
 
 
 def _stored_models(spark: SparkSession, tables_dir: str):
-    """Staging and the index series written once, and the marts derived from
-    stored staging: the several checks then read stored inputs instead of
-    each re-running resolution and the download parsing."""
-    path = workspace.fresh_dir(spark, "staging")
-    models.staging(tables.lake_transactions(spark, tables_dir)).write.parquet(f"{path}/staging")
-    index_levels(spark, tables_dir).write.parquet(f"{path}/index_levels")
-    staged = spark.read.parquet(f"{path}/staging")
-    return (
-        staged,
-        models.insider_flows(staged),
-        models.owner_transactions(staged),
-        spark.read.parquet(f"{path}/index_levels"),
+    """Staging, both marts and the index series of one rebuild, as stored: the
+    checks look at what was written, and each model is computed once."""
+    staged, flows, txns, levels = publish.build_marts(
+        spark, tables.lake_transactions(spark, tables_dir), tables.market_downloads(spark, tables_dir)
     )
+    return staged, flows, txns, levels.select("date", "close")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,11 +173,11 @@ def check_supersession(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_first_buy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_first_buy(ModelGraph.from_tables(spark, tables_dir).txns)
+    return quality.check_first_buy(owner_transactions(spark, tables_dir))
 
 
 def check_no_implausible(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_no_implausible(ModelGraph.from_tables(spark, tables_dir).txns)
+    return quality.check_no_implausible(owner_transactions(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +260,7 @@ def failed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _plan(spark, tables_dir).failed_dates().orderBy("filed_date")
 
 
-def _ingest_everything(spark: SparkSession, tables_dir: str) -> str:
+def _ingest_everything(spark: SparkSession, tables_dir: str, freshness_path: str | None = None) -> str:
     """Ingest every landed date into fresh lake, status and quarantine
     folders under one run folder, which is returned."""
     root = workspace.fresh_dir(spark, "ingest_filings")
@@ -268,6 +272,7 @@ def _ingest_everything(spark: SparkSession, tables_dir: str) -> str:
         quarantine_path=f"{root}/quarantine",
         written_at=_run_time(spark, tables_dir),
         raise_on_failure=False,
+        freshness_path=freshness_path,
     )
     return root
 
@@ -293,6 +298,28 @@ def ingest_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.read_lake(spark, f"{_ingest_everything(spark, tables_dir)}/lake")
 
 
+def publish_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The freshness record after an ingest of every landed date, on top of the
+    record that the stored status log gives."""
+    path = workspace.fresh_dir(spark, "freshness")
+    L.publish_freshness(tables.partition_status(spark, tables_dir), path)
+    _ingest_everything(spark, tables_dir, path)
+    return L.read_freshness(spark, path)
+
+
+def quarantine_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skipped filings per filing agent and date, beside the agent's earlier skip rate."""
+    plan = _plan(spark, tables_dir).staged(spark, workspace.fresh_dir(spark, "quarantine_history"))
+    return plan.skips_by_agent()
+
+
+def ingest_derivatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The derivative lines of every landed date, written as their own table and read back."""
+    root = workspace.fresh_dir(spark, "derivatives")
+    run_derivatives(spark, _landed(spark, tables_dir), f"{root}/lines", f"{root}/quarantine")
+    return L.read_derivatives(spark, f"{root}/lines")
+
+
 # --- lake and status -------------------------------------------------------
 
 

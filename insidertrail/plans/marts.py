@@ -16,12 +16,19 @@ class ModelGraph:
     lake: DataFrame
     staged: DataFrame
     flows: DataFrame
+    lines: DataFrame
     txns: DataFrame
 
     @classmethod
     def from_lake(cls, lake: DataFrame) -> "ModelGraph":
         staged = models.staging(lake)
-        return cls(lake, staged, models.insider_flows(staged), models.owner_transactions(staged))
+        return cls(
+            lake,
+            staged,
+            models.insider_flows(staged),
+            models.owner_lines(staged),
+            models.owner_transactions(staged),
+        )
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "ModelGraph":

@@ -27,11 +27,10 @@ def entity_pages(spark: SparkSession, txns: DataFrame, pages_root: str) -> DataF
     stored_path = f"{root}/_owner_mart"
     txns.write.mode("overwrite").parquet(stored_path)
     mart = spark.read.schema(txns.schema).parquet(stored_path)
-    daily = A.issuer_daily_net(mart)
     datasets = [
         ("issuer", "info", A.issuer_info(mart)),
-        ("issuer", "daily_net", daily),
-        ("issuer", "running_flow", A.issuer_running_flow(daily)),
+        ("issuer", "daily_net", A.issuer_daily_net(mart)),
+        ("issuer", "running_flow", A.issuer_running_flow(A.daily_net(mart))),
         ("issuer", "owners", A.issuer_owners(mart)),
         ("issuer", "history", A.issuer_history(mart)),
         ("owner", "info", A.owner_info(mart)),
@@ -42,5 +41,5 @@ def entity_pages(spark: SparkSession, txns: DataFrame, pages_root: str) -> DataF
     for page, name, df in datasets:
         target = f"{root}/{page}_{name}"
         df.write.mode("overwrite").parquet(target)
-        out.append((page, name, spark.read.parquet(target).count()))
+        out.append((page, name, spark.read.schema(df.schema).parquet(target).count()))
     return spark.createDataFrame(out, PAGE_DATASETS)

@@ -12,7 +12,6 @@ replaces nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from insidertrail.operators import market, models, quality
@@ -58,20 +57,12 @@ def publish_marts(
     for name, df in zip(DATASETS, (flows, txns, levels)):
         target = f"{publish_root.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(target)
-        counts.append((name, published_view(spark, publish_root, name).count()))
+        counts.append((name, published_view(spark, publish_root, name, df.schema).count()))
     return spark.createDataFrame(counts, PUBLISHED)
 
 
-def published_view(spark: SparkSession, publish_root: str, name: str) -> DataFrame:
+def published_view(spark: SparkSession, publish_root: str, name: str, schema: T.StructType) -> DataFrame:
     """A published dataset, also registered as a temporary view by name."""
-    df = spark.read.parquet(f"{publish_root.rstrip('/')}/{name}")
+    df = spark.read.schema(schema).parquet(f"{publish_root.rstrip('/')}/{name}")
     df.createOrReplaceTempView(name)
     return df
-
-
-def quality_gate(spark: SparkSession, lake: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The fifteen-check report of a rebuild, without publishing."""
-    staged, flows, txns, levels = build_marts(spark, lake, downloads)
-    return quality.quality_report(staged, flows, txns, levels.select("date", "close")).withColumn(
-        "blocks_publication", ~F.col("passed")
-    )

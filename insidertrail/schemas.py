@@ -123,3 +123,18 @@ QUARANTINE = _struct(
     ("reason", _S),
     ("filed_date", _D),
 )
+
+FILING_HEADERS = _struct(*[(n, t) for n, t in LAKE_COLUMNS if n in {"accession_number", "filed_date", *FILING_HEADER}])
+
+# Derivative lines have the lake's columns and the price of conversion or exercise.
+DERIVATIVES = _struct(*LAKE_COLUMNS[:-1], ("exercise_price", _F), LAKE_COLUMNS[-1])
+
+# The public freshness record.
+FRESHNESS = _struct(
+    ("partition", _S),
+    ("rows", _L),
+    ("filings_attempted", _L),
+    ("unparseable_filings", _L),
+    ("skip_rate", _F),
+    ("written_at", _S),
+)

@@ -81,9 +81,9 @@ def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[d
     return replace_partitions(rows, lake_path, dates, schemas.LAKE)
 
 
-def replace_with_empty(spark: SparkSession, lake_path: str, dates: Iterable) -> None:
-    """Make each of ``dates`` an empty, typed lake partition."""
-    _write_empty(spark, lake_path, _as_dates(dates), schemas.LAKE)
+def withdraw_partitions(spark: SparkSession, path: str, dates: Iterable, schema) -> None:
+    """Empty those of the dates' partitions that exist."""
+    _write_empty(spark, path, [d for d in _as_dates(dates) if _fs_exists(spark, partition_path(path, d))], schema)
 
 
 def _write_empty(spark: SparkSession, path: str, days: list, schema, concurrency: int = 8) -> None:
@@ -133,10 +133,23 @@ def latest_status(status: DataFrame) -> DataFrame:
     )
 
 
-def latest_status_json(status: DataFrame) -> DataFrame:
-    """The freshness record serialised as one JSON object (column ``json``)."""
-    rec = latest_status(status)
-    return rec.select(F.to_json(F.struct(*rec.columns)).alias("json"))
+def read_freshness(spark: SparkSession, path: str) -> DataFrame:
+    """The stored freshness record, or no rows."""
+    if not _fs_exists(spark, path):
+        return spark.createDataFrame([], schemas.FRESHNESS)
+    return spark.read.schema(schemas.FRESHNESS).json(path)
+
+
+def publish_freshness(status: DataFrame, path: str) -> None:
+    """Store the latest of the status records as one JSON object, unless the
+    stored one is of a later date.  Times are UTC, to the second."""
+    spark = status.sparkSession
+    in_utc = F.to_utc_timestamp("written_at", F.current_timezone())
+    record = latest_status(status).withColumn("written_at", F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'+00:00'"))
+    new, stored = record.first(), read_freshness(spark, path).first()
+    if new and not (stored and stored.partition > new.partition):
+        one = spark.createDataFrame([new], schemas.FRESHNESS).coalesce(1)
+        one.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def missing_partitions(status: DataFrame, start="2024-07-22", end="2026-06-30") -> DataFrame:
@@ -215,3 +228,10 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     if not _fs_exists(spark, path):
         return spark.createDataFrame([], schemas.QUARANTINE)
     return spark.read.schema(schemas.QUARANTINE).option("basePath", path).parquet(path)
+
+
+def read_derivatives(spark: SparkSession, path: str) -> DataFrame:
+    """The table of derivative lines, with its fixed schema."""
+    if not _fs_exists(spark, path):
+        return spark.createDataFrame([], schemas.DERIVATIVES)
+    return spark.read.schema(schemas.DERIVATIVES).option("basePath", path).parquet(path)

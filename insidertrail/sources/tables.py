@@ -41,6 +41,11 @@ def partition_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "partition_status", schemas.PARTITION_STATUS)
 
 
+def filing_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headers of filings from before the lake begins."""
+    return read_table(spark, tables_dir, "filing_headers", schemas.FILING_HEADERS)
+
+
 def lake_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw lake stored in a tables folder."""
     return read_table(spark, tables_dir, "lake_transactions", schemas.LAKE)

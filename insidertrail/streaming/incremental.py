@@ -5,9 +5,9 @@ micro-batch re-ingests every filed date it touches, using all segments of
 that date landed so far, and replaces those dates' partitions.  There is no
 lateness limit: a segment landing days later simply re-ingests its date.
 
-Progress lives in the checkpoint.  A micro-batch is idempotent — partitions
-are replaced, and its status records go to a folder named by the batch id,
-overwritten if the batch is replayed after a stop — so a restart from the
+Progress lives in the checkpoint.  A micro-batch is idempotent — it replaces
+its dates' partitions of the lake, the quarantine and the status table, and
+empties them where a late segment makes a date fail — so a restart from the
 checkpoint neither loses nor doubles rows or records.  Resolution and the
 marts stay batch jobs (ranking windows are not streaming operators).
 """
@@ -43,13 +43,16 @@ def ingest_batch(
     written_at = batch.agg(F.max("fetched_at")).first()[0]
     landed = LandedTables(segments, listings, documents).only(dates)
     plan = IngestPlan.build(landed).staged(spark, workspace.fresh_dir(spark, f"stream-batch-{batch_id}"))
-    decided = plan.written_dates().collect()
-    written = sorted(r.filed_date for r in decided)
-    if not written:
-        return
+    written = sorted(r.filed_date for r in plan.written_dates().collect())
     L.write_partitions(plan.lake_rows(), lake_path, written)
     L.replace_partitions(plan.skipped(), quarantine_path, written, schemas.QUARANTINE)
-    plan.status(written_at).write.mode("overwrite").parquet(f"{status_path}/batch={batch_id}")
+    L.replace_partitions(plan.status(written_at), status_path, written, schemas.PARTITION_STATUS)
+    # A late segment may make a date fail that an earlier batch wrote.
+    failed = [d for d in dates if d not in written]
+    for path, schema in (
+        (status_path, schemas.PARTITION_STATUS), (lake_path, schemas.LAKE), (quarantine_path, schemas.QUARANTINE)
+    ):
+        L.withdraw_partitions(spark, path, failed, schema)
 
 
 def incremental_ingest(
@@ -88,5 +91,5 @@ def incremental_ingest(
 
 
 def read_stream_status(spark: SparkSession, status_path: str) -> DataFrame:
-    """The status records written by the stream (batch folders merged)."""
+    """The status records written by the stream (one per written date)."""
     return L.read_status(spark, status_path)
