@@ -53,3 +53,20 @@ def test_stream_restart_and_late_segment(spark, scratch):
     newest_monday = max((r for r in status if r.filed_date == MON), key=lambda r: r.written_at)
     assert (newest_monday.rows, newest_monday.filings_attempted) == (4, 2)
     assert [r.partition for r in L.latest_status(read_stream_status(spark, args["status_path"])).collect()] == ["2026-03-03"]
+
+
+def test_late_failure_withdraws_the_date(spark, scratch):
+    f1, f2 = _filing(MON, 1), _filing(TUE, 2)
+    _, listings, documents = frames(spark, [], [f1[1], f2[1]], [f1[2], f2[2]])
+    landing, lake_path, status_path = f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/status"
+    batches = [
+        [(MON, 0, 200, FETCHED, index_body([f1[0]])), (TUE, 0, 200, FETCHED, index_body([f2[0]]))],
+        [(MON, 1, 500, FETCHED + dt.timedelta(days=2), None)],
+    ]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.INDEX_SEGMENTS).coalesce(1).write.parquet(f"{landing}/a{n}")
+        incremental_ingest(
+            spark, f"{landing}/*", listings, documents, lake_path, status_path, f"{scratch}/q", f"{scratch}/ckpt"
+        )
+    assert {r.filed_date for r in L.read_lake(spark, lake_path).collect()} == {TUE}
+    assert [r.filed_date for r in read_stream_status(spark, status_path).collect()] == [TUE]
