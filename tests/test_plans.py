@@ -51,3 +51,10 @@ def test_no_single_partition_window_outside_index_series(spark, sf001):
                 jobs.superseded_lines, jobs.parse_index_levels, jobs.notable_trades):
         assert _windows_over_single_partition(_plan(job(spark, sf001))) == 0, job.__name__
     assert _windows_over_single_partition(_plan(jobs.index_daily_returns(spark, sf001))) == 1
+
+
+def test_window_bound_reaches_the_scan(spark, sf001):
+    for job in (jobs.flow_kpis, jobs.notable_trades, jobs.cluster_buys):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.split("\n") if "FileScan" in line]
+        assert any("(transaction_date" in s and "> date_sub(" in s for s in scans), job.__name__
