@@ -54,7 +54,11 @@ def test_no_single_partition_window_outside_index_series(spark, sf001):
 
 
 def test_window_bound_reaches_the_scan(spark, sf001):
-    for job in (jobs.flow_kpis, jobs.notable_trades, jobs.cluster_buys):
-        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        scans = [line for line in plan.split("\n") if "FileScan" in line]
-        assert any("(transaction_date" in s and "> date_sub(" in s for s in scans), job.__name__
+    # Plans print a scan's filters only up to this length.
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    try:
+        for job in (jobs.flow_kpis, jobs.notable_trades, jobs.cluster_buys):
+            filters = [line.split("DataFilters:")[1].split("Format:")[0] for line in _plan(job(spark, sf001)).split("\n") if "FileScan" in line]
+            assert any("(transaction_date" in f and "> date_sub(" in f for f in filters), job.__name__
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
