@@ -30,15 +30,18 @@ def daily_run(
     publish_root: str,
     filed_date=None,
     written_at=None,
+    freshness_path: str | None = None,
 ) -> DataFrame:
     """(step, item, rows): the ingested date's outcome, then each published
     dataset (none when a check blocked publication).  The new date defaults
-    to the latest landed one."""
+    to the latest landed one.  With ``freshness_path`` the public freshness
+    record is renewed there."""
     if filed_date is None:
         filed_date = landed.segments.agg(F.max("filed_date")).first()[0]
     result = ingest_filings(
         spark, landed, lake_path, status_path, quarantine_path,
         dates=[filed_date], written_at=written_at, raise_on_failure=False,
+        freshness_path=freshness_path,
     )
     written_rows = {r.filed_date: r.rows for r in result.status.collect()}
     steps = [

@@ -1,6 +1,8 @@
 """Physical-plan properties: no Python UDF nodes, filters and columns reach
 the scan, resolution limits groups on both sides of its shuffle."""
 
+import re
+
 from insidertrail.plans import jobs
 from insidertrail.plans.marts import ModelGraph
 
@@ -62,3 +64,8 @@ def test_window_bound_reaches_the_scan(spark, sf001):
             assert any("(transaction_date" in f and "> date_sub(" in f for f in filters), job.__name__
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_documents_are_parsed_once_for_their_lines(spark, sf001):
+    parsers = [len(re.findall("XmlToStructs|from_xml", _plan(job(spark, sf001)))) for job in (jobs.parse_filings, jobs.flatten_transactions)]
+    assert 0 < parsers[1] <= parsers[0]
