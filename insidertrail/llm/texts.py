@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from insidertrail.plans.workspace import fresh_dir
 
 #: Text bytes handed to a function at once; one longer text comes alone.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 #: One byte per byte: A-Z become a-z, and all other ASCII that is no digit or letter a space.
 ALNUM_WORDS = bytes(
