@@ -1,37 +1,59 @@
-"""Score texts with a hashed maximum-entropy language model.
+"""Score texts with a maximum-entropy language model.
 
 A word's probability is that of its class, given the words before it, times
 that of the word within its class.  Words of similar frequency share a class.
-A class's probability is a softmax over weights of hashed features: the word
-before, the two words before, and the word two places back.  Without such
-weights the model equals the smoothed word frequencies.
+A class's probability is a softmax over weights of context features: the word
+before, the word two places back, and the two together.  Without such weights
+the model equals the smoothed word frequencies.
 
-Counts cover all words of all training texts.  The most frequent words, a
-fixed number, travel to the executors; the counts of all others are joined.
+Everything that the model learns grows with the training texts, by the rules
+in `sizes`.  Weights of single words are few enough to travel to the
+executors.  Every pair of words has its own weights; they are dealt out in
+parts, and each block of texts asks the parts for the pairs that it holds.
+
+Counts cover all words of all training texts.  The frequent words, all but one
+class, travel to the executors; the counts of all others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from insidertrail.llm.texts import blocks, map_texts, stored
+from insidertrail.llm.texts import blocks, stored
 from insidertrail.llm.words import word_hashes
 
 #: Hash of the mark that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Count added to each word, and to the one unknown word.
 SMOOTHING = 0.1
-FREQUENT = 1 << 18
-CLASSES = 16
-FEATURE_ROWS = 1 << 15
 ROUNDS = 2
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+#: Text bytes whose distinct contexts are sent together.
+BLOCK = 8 << 20
+#: A context is written as two codes of words and a class, 64 bits together.
+CODE_BITS, CLASS_BITS = 29, 6
+_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
+
+class Sizes(NamedTuple):
+    """How much the model holds."""
+
+    classes: int  #: of words
+    rows: int  #: of weights for the word before, and as many for the word two places back
+    parts: int  #: into which the weights of word pairs are dealt
+
+
+def sizes(total: int, distinct: int) -> Sizes:
+    """The sizes for `total` counted tokens of `distinct` words."""
+    return Sizes(max(4, distinct.bit_length()), 1 << (4 * isqrt(total)).bit_length(), isqrt(total) // 8 + 1)
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,32 +70,45 @@ class Model(NamedTuple):
     classes: np.ndarray  #: their classes; the last class holds all other words
     prior: np.ndarray  #: probability of each class
     log_mass: np.ndarray  #: log10 of the smoothed count of each class
-    weights: np.ndarray  #: per feature row and class
+    weights: np.ndarray  #: of single words: per place before the token, row and class
+    parts: int  #: into which the weights of word pairs are dealt
 
-    def words(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each token among the frequent words, and whether it is one."""
+    def words(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of each token among the frequent words, whether it is one, and its class."""
         place = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-        return place, self.hashes[place] == found
+        known = self.hashes[place] == found
+        return place, known, np.where(known, self.classes[place], len(self.prior) - 1)
+
+    def rows(self, codes: np.ndarray) -> np.ndarray:
+        return (codes >> np.uint64(CODE_BITS + 1 - self.weights.shape[1].bit_length())).astype(np.int64)
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """Sum of the single words' weights for each class."""
+        return self.weights[0][rows[0]] + self.weights[1][rows[1]]
+
+    def shares(self, scores: np.ndarray) -> np.ndarray:
+        """Probability of each class."""
+        shares = np.exp(scores) * self.prior
+        return shares / shares.sum(axis=1, keepdims=True)
+
+    def step(self, n: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        """Change of the weights of features that `n` tokens have, by observed less expected tokens.
 
-    def shares(self, rows: np.ndarray) -> np.ndarray:
-        """Probability of each class, given the feature rows of each token."""
-        score = self.weights[rows[0]]
-        for row in rows[1:]:
-            score = score + self.weights[row]
-        score = np.exp(score) * self.prior
-        return score / score.sum(axis=1, keepdims=True)
+        It is scaled by how many tokens share the feature and by the class's
+        share, and never exceeds 1.
+        """
+        spread = 3 * self.prior * (1 - self.prior)
+        return np.clip(slope / (n[:, None] * spread + 30), -1, 1).astype(np.float32)
 
 
-def feature_rows(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Hashed context features of each token; before a text's start stands nothing."""
+def context_codes(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Codes of the word before each token and of the one two places back; before a text's start stands nothing."""
     one, two = np.zeros((2, len(found)), np.uint64)
     one[1:], two[2:] = found[:-1], found[:-2]
     one[bounds[:-1]] = 0
     two[bounds[:-1]] = 0
     two[np.minimum(bounds[:-1] + 1, len(found) - 1)] = 0
-    contexts = (one, one ^ (two * _MULTIPLIERS[1]), two)
-    shift = np.uint64(64 - FEATURE_ROWS.bit_length() + 1)
-    return np.stack([((c + np.uint64(k)) * m >> shift) for k, (c, m) in enumerate(zip(contexts, _MULTIPLIERS, strict=True))]).astype(np.int64)
+    return np.stack([one, two]) * _MULTIPLIERS[0] >> np.uint64(64 - CODE_BITS)
 
 
 def word_counts(training: DataFrame, text: str = "text") -> DataFrame:
@@ -89,87 +124,152 @@ def word_counts(training: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _least_frequent(counts: DataFrame, total: int, classes: int) -> int:
+    """The count from which words are frequent, so that all others are about as many tokens as one class."""
+    tokens_each = counts.groupBy("n").agg(F.sum("n").alias("tokens")).orderBy("n").toPandas()
+    rest = np.cumsum(tokens_each["tokens"].to_numpy(np.float64)) <= total / classes
+    return int(tokens_each["n"][rest].max()) + 1 if rest.any() else 1
+
+
 def _unweighted(counts: DataFrame, total: int, distinct: int) -> Model:
-    """The model before training: classes of the frequent words with about equal mass."""
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    """The model before training: classes of words of similar frequency with about equal mass."""
+    n_classes, rows, parts = sizes(total, distinct)
+    least = _least_frequent(counts, total, n_classes)
+    frequent = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     n = frequent["n"].to_numpy(np.float64)
     mass = np.cumsum(n)
-    classes = np.minimum((mass - n) * (CLASSES - 1) // max(1.0, mass[-1] if len(n) else 1), CLASSES - 2).astype(np.int64)
+    classes = np.minimum((mass - n) * (n_classes - 1) // max(1.0, mass[-1] if len(n) else 1), n_classes - 2).astype(np.int64)
     smoothed = n + SMOOTHING
-    masses = np.bincount(classes, weights=smoothed, minlength=CLASSES)
+    masses = np.bincount(classes, weights=smoothed, minlength=n_classes)
     masses[-1] = total - n.sum() + SMOOTHING * (distinct - len(n) + 1)
     hashes = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     if not len(n):  # nothing to learn from: a word that no text has keeps the lookups simple
-        hashes, smoothed, classes, order = np.zeros(1, np.uint64), np.array([SMOOTHING]), np.array([CLASSES - 1]), np.array([0])
+        hashes, smoothed, classes, order = np.zeros(1, np.uint64), np.array([SMOOTHING]), np.array([n_classes - 1]), np.array([0])
     return Model(
         hashes[order],
         np.log10(smoothed)[order],
         classes[order],
         (masses / masses.sum()).astype(np.float32),
         np.log10(np.maximum(masses, 1e-300)),
-        np.zeros((FEATURE_ROWS, CLASSES), np.float32),
+        np.zeros((2, rows, n_classes), np.float32),
+        parts,
     )
 
 
 def _slopes(training: DataFrame, model: Model, text: str) -> DataFrame:
-    """Per feature row the number of tokens and, per class, observed less expected tokens."""
+    """Per row of single words the number of tokens and, per class, observed less expected tokens."""
     shared = training.sparkSession.sparkContext.broadcast(model)
-    names = ["row", "n", *(f"g{c}" for c in range(CLASSES))]
+    _, n_rows, n_classes = model.weights.shape
+    names = ["row", "n", *(f"g{c}" for c in range(n_classes))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, sums = shared.value, np.zeros((CLASSES + 1, FEATURE_ROWS))
+        model, sums = shared.value, np.zeros((n_classes + 1, 2, n_rows), np.float32)
         for batch in batches:
             for start, end in blocks(batch.column(0), 1 << 20):
                 found, bounds = tokens(batch.column(0).slice(start, end - start).to_pylist())
-                place, known = model.words(found)
-                rows = feature_rows(found, bounds)
-                slope = -model.shares(rows)
-                slope[np.arange(len(found)), np.where(known, model.classes[place], CLASSES - 1)] += 1
-                for row in rows:
-                    sums[0] += np.bincount(row, minlength=FEATURE_ROWS)
-                    for c in range(CLASSES):
-                        sums[c + 1] += np.bincount(row, weights=slope[:, c], minlength=FEATURE_ROWS)
+                rows = model.rows(context_codes(found, bounds))
+                slope = -model.shares(model.scores(rows))
+                slope[np.arange(len(found)), model.words(found)[2]] += 1
+                for place, row in enumerate(rows):
+                    sums[0, place] += np.bincount(row, minlength=n_rows)
+                    for c in range(n_classes):
+                        sums[c + 1, place] += np.bincount(row, weights=slope[:, c], minlength=n_rows)
+        sums = sums.reshape(n_classes + 1, -1)
         used = np.flatnonzero(sums[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(s[used]) for s in sums)], names=names)
 
-    schema = "row long, " + ", ".join(f"{name} double" for name in names[1:])
+    schema = "row long, " + ", ".join(f"{name} float" for name in names[1:])
     slopes = training.select(F.col(text).cast("string").alias("text")).mapInArrow(run, schema)
-    return slopes.groupBy("row").agg(*[F.sum(name).alias(name) for name in names[1:]])
+    return slopes.groupBy("row").agg(*[F.sum(name).cast("float").alias(name) for name in names[1:]])
 
 
 def train(training: DataFrame, counts: DataFrame, total: int, distinct: int, text: str = "text", rounds: int = ROUNDS) -> Model:
-    """Gradient steps over all training texts, summed across the cluster.
-
-    A step is scaled by how many tokens share the feature and by the class's
-    share, and never exceeds 1.
-    """
+    """Learn the weights of single words by gradient steps over all training texts, summed across the cluster."""
     model = _unweighted(counts, total, distinct)
-    spread = 3 * model.prior * (1 - model.prior)
     for _ in range(rounds):
-        slopes = _slopes(training, model, text).toPandas().to_numpy(np.float64)
-        step = slopes[:, 2:] / (slopes[:, 1:2] * spread + 30)
-        model.weights[slopes[:, 0].astype(np.int64)] += np.clip(step, -1, 1).astype(np.float32)
+        slopes = _slopes(training, model, text).toPandas()
+        rows, slopes = slopes.pop("row").to_numpy(np.int64), slopes.to_numpy(np.float32)
+        model.weights.reshape(-1, len(model.prior))[rows] += model.step(slopes[:, 0], slopes[:, 1:])
     return model
 
 
+def _contexts(model: Model, found: np.ndarray, bounds: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """Both words before each token and the token's class, as one number."""
+    one, two = context_codes(found, bounds)
+    return (one << np.uint64(CODE_BITS) | two) << np.uint64(CLASS_BITS) | kind.astype(np.uint64)
+
+
+def _dealt(contexts: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts contexts by part, and where each part starts and ends in it."""
+    part = ((contexts >> np.uint64(CLASS_BITS)) * _MULTIPLIERS[1] >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+
+
+def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of `values` between each two `ends`."""
+    offsets = pa.py_buffer((ends * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+_CONTEXTS = "part int, block long, contexts binary, counts binary"
+
+
+def _sent(model: Model, texts: list[str | None], block: int | None = None) -> pa.Table:
+    """The distinct contexts of a block of texts by part: to be answered, or without a block to learn from, with their counts."""
+    found, bounds = tokens(texts)
+    contexts, n = np.unique(_contexts(model, found, bounds, model.words(found)[2]), return_counts=True)
+    order, ends = _dealt(contexts, model.parts)
+    sent = {
+        "part": pa.array(np.arange(model.parts, dtype=np.int32)),
+        "block": pa.array([block] * model.parts, pa.int64()),
+        "contexts": _cut(contexts[order], ends),
+        "counts": _cut(n[order].astype(np.uint32), ends if block is None else ends * 0),
+    }
+    return pa.table(sent).filter(pa.array(np.diff(ends) > 0))
+
+
+def _answers(sent: DataFrame, shared, rounds: int) -> DataFrame:
+    """Log10 probability of the class in each context asked for, after learning the weights of word pairs.
+
+    All tokens after a pair of words have the same features, so a part learns
+    the weights of its pairs without the others.
+    """
+
+    def learn(group: pa.Table) -> pa.Table:
+        model = shared.value
+        n_classes, class_bits = len(model.prior), np.uint64(CLASS_BITS)
+        taught, asking = group.filter(group["block"].is_null()), group.filter(group["block"].is_valid())
+        both = [np.frombuffer(b"".join(g["contexts"].to_pylist()), np.uint64) for g in (taught, asking)]
+        n = np.frombuffer(b"".join(taught["counts"].to_pylist()), np.uint32)
+        pairs, place = np.unique(np.concatenate(both) >> class_bits, return_inverse=True)
+        kinds = [(x & np.uint64((1 << CLASS_BITS) - 1)).astype(np.int64) for x in both]
+        places = place[: len(n)], place[len(n) :]
+        seen = np.bincount(places[0] * n_classes + kinds[0], n, len(pairs) * n_classes).astype(np.float32).reshape(-1, n_classes)
+        total = seen.sum(axis=1)
+        codes = np.stack([pairs >> np.uint64(CODE_BITS), pairs & np.uint64((1 << CODE_BITS) - 1)])
+        scores = model.scores(model.rows(codes))
+        for _ in range(rounds):
+            scores += model.step(total, seen - total[:, None] * model.shares(scores))
+        logs = np.log10(np.maximum(model.shares(scores)[places[1], kinds[1]], 1e-30)).astype(np.float32)
+        ends = np.cumsum([0, *(len(x) // 8 for x in asking["contexts"].to_pylist())])
+        return pa.table({"part": asking["part"], "block": asking["block"], "logs": _cut(logs, ends)})
+
+    return sent.groupBy("part").applyInArrow(learn, "part int, block long, logs binary")
+
+
 _PARTS = "n_tokens long, n_known long, word_log double, class_log double, others array<struct<word: long, n: long>>"
 
 
-def _score(model: Model, texts: list[str | None]) -> list[pa.Array]:
+def _score(model: Model, texts: list[str | None], answers: pa.Table) -> list[pa.Array]:
     """Sums over each text's tokens, and its less frequent words with their counts."""
     found, bounds = tokens(texts)
-    place, known = model.words(found)
-    kind = np.where(known, model.classes[place], CLASSES - 1)
-    class_log = np.empty(len(found))
-    for start in range(0, len(found), 1 << 16):
-        # Contexts reach two tokens back, so a piece starts two tokens early.
-        early = max(0, start - 2)
-        end = min(len(found), start + (1 << 16))
-        inner = np.unique(np.clip(bounds, early, end) - early)
-        rows = feature_rows(found[early:end], inner)[:, start - early :]
-        share = model.shares(rows)[np.arange(end - start), kind[start:end]]
-        class_log[start:end] = np.log10(np.maximum(share, 1e-30)) - model.log_mass[kind[start:end]]
+    place, known, kind = model.words(found)
+    contexts, context = np.unique(_contexts(model, found, bounds, kind), return_inverse=True)
+    logs = np.empty(len(contexts))
+    logs[_dealt(contexts, model.parts)[0]] = np.frombuffer(b"".join(answers.sort_by("part")["logs"].to_pylist()), np.float32)
+    class_log = logs[context] - model.log_mass[kind]
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     sums = lambda values: np.bincount(text, weights=values, minlength=len(texts))
     order = np.lexsort((found[~known], text[~known]))
@@ -188,6 +288,43 @@ def _score(model: Model, texts: list[str | None]) -> list[pa.Array]:
     ]
 
 
+def _scored_blocks(rows: DataFrame, training: DataFrame, shared, text: str, rounds: int = ROUNDS) -> DataFrame:
+    """`doc_id`, `text_hash` and the sums of `_score` for each of `rows`."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(size // BLOCK + 1)))
+
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in blocks(batch.column(0), BLOCK):
+                yield from _sent(shared.value, batch.column(0).slice(start, end - start).to_pylist()).to_batches()
+
+    def ask(texts: pa.Table) -> pa.Table:
+        return _sent(shared.value, texts["text"].to_pylist(), texts["block"][0].as_py())
+
+    taught = training.select(F.col(text).cast("string").alias("text")).mapInArrow(teach, _CONTEXTS)
+    asked = rows.groupBy("block").applyInArrow(ask, _CONTEXTS)
+    answers = stored(_answers(taught.union(asked), shared, rounds), "answers")
+    schema = StructType([rows.schema["doc_id"], rows.schema["text_hash"], *StructType.fromDDL(_PARTS)])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        arrays = _score(shared.value, texts["text"].to_pylist(), answers)
+        return pa.table([texts["doc_id"], texts["text_hash"], *arrays], names=schema.names)
+
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+
+
+@contextmanager
+def _passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the disk of each query's shuffles as soon as the query ends; only for results that are stored."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def scored(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every whole text of `docs`, learning from the texts of `training`.
 
@@ -196,14 +333,13 @@ def scored(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text: s
     `base_score` from smoothed word frequencies alone, and `score` from the model.
     A null text has only its end.
     """
-    counts = stored(word_counts(training, text), "word-counts")
-    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = train(training, counts, total, distinct, text)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text).cast("string").alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    parts = map_texts(rows, _PARTS, lambda texts: _score(shared.value, texts), "text", ["doc_id", "text_hash"])
-    parts = stored(parts.select("row.*", "n_tokens", "n_known", "word_log", "class_log", "others"), "scores")
+    with _passing_shuffles(docs.sparkSession):
+        counts = stored(word_counts(training, text), "word-counts")
+        distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        shared = docs.sparkSession.sparkContext.broadcast(train(training, counts, total, distinct, text))
+        parts = stored(_scored_blocks(rows, training, shared, text), "scores")
     # Rows that repeat a document would add up; each brings a mark by which the sums are divided.
     mark = F.array(F.struct(F.lit(None).cast("long").alias("word"), F.lit(1).cast("long").alias("n")))
     others = parts.where(F.size("others") > 0).select("doc_id", "text_hash", F.explode(F.concat("others", mark)).alias("other"))

@@ -183,6 +183,25 @@ def test_language_model_counts_and_sums_to_one(docs, rows):
         assert got[i].score < 0
 
 
+def test_language_model_tells_many_word_pairs_apart(spark):
+    # Made-up lines: only both words together tell which of two words comes next.
+    lines = [f"a{i} b{j} {('yes', 'no')[(i + j) % 2]}" for i in range(400) for j in range(250)] * 8
+    random.Random(11).shuffle(lines)
+    training = spark.createDataFrame([("\n".join(lines[i::400]),) for i in range(400)], "text string").repartition(4)
+    probes = [
+        (2000 * wrong + n, f"a{n % 400} b{n % 250} {('yes', 'no')[(n % 400 + n % 250 + wrong) % 2]}")
+        for n in range(2000)
+        for wrong in (0, 1)
+    ]
+    score = {r.doc_id: r.score for r in maxent.scored(spark.createDataFrame(probes, "doc_id long, text string"), training).collect()}
+    assert sum(score[n] > score[2000 + n] for n in range(2000)) > 1950
+
+
+def test_language_model_grows_with_its_training_texts():
+    small, large = maxent.sizes(4_000_000, 400_000), maxent.sizes(5_000_000_000, 40_000_000)
+    assert all(a < b for a, b in zip(small, large, strict=True))
+
+
 def test_language_and_toxicity_of_unseen_texts(spark):
     # Invented words stand for two languages; "zorg" and its forms stand for an insult.
     rng = random.Random(5)
