@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insidertrail.llm import (
+    align,
     bpe,
     decontaminate,
     exact_dedup,
@@ -20,6 +21,7 @@ from insidertrail.llm import (
     line_dedup,
     maxent,
     near_dedup,
+    set_join,
     sharding,
     toxicity,
     warc,
@@ -28,6 +30,7 @@ from insidertrail.plans.workspace import fresh_dir
 from insidertrail.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 SHARDS = 8
 
 
@@ -148,3 +151,25 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents with equal texts, letter case of A-Z aside."""
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connect documents whose four-word shingles agree in 85 per cent, without losing a link."""
+    return set_join.similar_documents(_table(spark, tables_dir, "documents"), shingle=4, percent=85)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align a byte-level and a piece vocabulary over all documents, and how usual their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = align.Vocabularies.read(*(os.path.join(folder, name) for name in ALIGNED_VOCABULARIES))
+    found = align.aligned(_table(spark, tables_dir, "documents"), vocabularies, carry=["doc_id"])
+    return found.select(
+        "row.doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
