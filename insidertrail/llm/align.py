@@ -16,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from insidertrail.llm.texts import map_texts, stored
+from insidertrail.llm.texts import blocks, map_texts, stored
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,7 +70,7 @@ class Tokenizers:
 
     def ids(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of a blank and the text by each tokenizer; none where their bytes differ from these."""
-        found, start = ([np.empty(0, np.int32)], [np.empty(0, np.int32)]), 0
+        found, start = ([np.empty(0, np.uint16)], [np.empty(0, np.uint16)]), 0
         while text and start < len(text):
             gap = _WORD_GAP.search(text, start + PIECE) if len(text) - start > PIECE else None
             end = gap.start() if gap else len(text)
@@ -77,8 +78,8 @@ class Tokenizers:
             whole, ids = " " + piece, self.b.encode(piece)
             if b"".join(map(self.b_bytes.__getitem__, ids)) != whole.encode():
                 return found[0][0], found[1][0]
-            found[0].append(self.a.encode_to_numpy(whole, disallowed_special=()).astype(np.int32))
-            found[1].append(np.array(ids, np.int32))
+            found[0].append(self.a.encode_to_numpy(whole, disallowed_special=()).astype(np.uint16))
+            found[1].append(np.array(ids, np.uint16))
             start = end + 1
         return np.concatenate(found[0]), np.concatenate(found[1])
 
@@ -88,9 +89,9 @@ def _loaded(files: Vocabularies) -> Tokenizers:
     return Tokenizers(files)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays)))
+def token_ids(column: pa.Array) -> np.ndarray:
+    """The token ids of all rows of a column of `tokenized`, one after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).astype(np.int64)
 
 
 def tokenized(
@@ -98,16 +99,17 @@ def tokenized(
 ) -> DataFrame:
     """Token ids of every whole text by both tokenizers: `row` (the carried columns of `docs`, by default all), `a`, `b`.
 
+    Ids take two bytes each, which `token_ids` reads; a vocabulary has 65,536 tokens at most.
     A blank is put before each text.  Strings of special tokens are plain text.
     Texts that are null or empty, or that the second tokenizer changes, have no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
 
     def run(texts: list[str | None]) -> list[pa.Array]:
-        found = [_loaded(shared.value).ids(one) for one in texts]
-        return [_lists([a for a, _ in found]), _lists([b for _, b in found])]
+        found = [[ids.tobytes() for ids in _loaded(shared.value).ids(one)] for one in texts]
+        return [pa.array(side, pa.binary()) for side in zip(*found, strict=True)]
 
-    return map_texts(docs, "a array<int>, b array<int>", run, text, carry)
+    return map_texts(docs, "a binary, b binary", run, text, carry)
 
 
 def _held(some: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -158,13 +160,13 @@ class Links(NamedTuple):
     @classmethod
     def of(cls, batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Links:
         """Tokens overlap once between each two ends that follow each other, of whichever tokenizer."""
-        a, b = (batch[name].flatten().to_numpy() for name in "ab")
+        a, b = token_ids(batch["a"]), token_ids(batch["b"])
         a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
-        counts = batch["a"].value_lengths().to_numpy()
+        counts = pc.binary_length(batch["a"]).to_numpy() // 2
         doc_ends = np.r_[0, a_ends][np.cumsum(counts)]
         ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
         ends = ends[np.r_[True, ends[1:] != ends[:-1]][: len(ends)]]
-        pairs = a[np.searchsorted(a_ends, ends)].astype(np.int64) * len(b_sizes) + b[np.searchsorted(b_ends, ends)]
+        pairs = a[np.searchsorted(a_ends, ends)] * len(b_sizes) + b[np.searchsorted(b_ends, ends)]
         return cls(a, b, a_ends, b_ends, doc_ends, pairs, np.searchsorted(doc_ends, ends))
 
     def groups(self, tokenizers: Tokenizers) -> tuple[np.ndarray, list[str]]:
@@ -185,11 +187,9 @@ class Links(NamedTuple):
         return np.diff(groups, prepend=0), texts
 
 
-def _parts(batch: pa.RecordBatch, limit: int = 1 << 20):
-    """Slices of a batch with about `limit` tokens each, one row at least."""
-    done = np.cumsum(batch["a"].value_lengths().to_numpy()) // limit
-    edges = np.r_[0, np.flatnonzero(done[1:] != done[:-1]) + 1, len(batch)]
-    yield from (batch.slice(i, j - i) for i, j in zip(edges[:-1], edges[1:], strict=True) if j > i)
+def _parts(batch: pa.RecordBatch):
+    """Slices of a batch with about half a million tokens each, one row at least."""
+    yield from (batch.slice(start, end - start) for start, end in blocks(batch["a"], 1 << 20))
 
 
 def pair_counts(tokens: DataFrame, vocabularies: Vocabularies) -> DataFrame:
@@ -232,7 +232,7 @@ def _summed(tokens: DataFrame, shared, counts, with_groups: bool) -> DataFrame:
                 if with_groups:
                     n_groups, groups = links.groups(tokenizers)
                     rest = [pa.array(n_groups), pa.array(groups), pa.array(np.bincount(links.docs, minlength=len(part)))]
-                lengths = [part[name].value_lengths().cast(pa.int64()) for name in "ab"]
+                lengths = [pc.divide(pc.binary_length(part[name]), 2).cast(pa.int64()) for name in "ab"]
                 yield pa.RecordBatch.from_arrays(
                     [part["row"], part["number"], *lengths, *rest, pa.array(sums(best)), pa.array(sums(n))], names=schema.names
                 )
