@@ -20,6 +20,9 @@ from insidertrail.llm.texts import map_texts
 #: White space as the vocabulary's split pattern means it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+#: Letters of the longest words whose ids are kept for their next occurrence.
+LONGEST_KEPT = 40
+
 
 def _byte_letters() -> list[str]:
     """The printable character that stands for each byte in the vocabulary.
@@ -33,9 +36,9 @@ def _byte_letters() -> list[str]:
 
 
 class WordTokenizer(dict):
-    """Token ids of each word, worked out on first use and kept for up to `limit` words."""
+    """Token ids of each word, worked out on first use and kept for up to `limit` words of common length."""
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 200_000):
         spec = json.loads(definition)
         model = spec["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
@@ -47,16 +50,15 @@ class WordTokenizer(dict):
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = _byte_letters()
         self.limit = limit
-        self.strings = [""] * (1 + max([*self.vocabulary.values(), *self.special.values()]))
-        for string, i in chain(self.vocabulary.items(), self.special.items()):
-            self.strings[i] = string
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.limit:
-            self.clear()
         symbols = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
         symbols[-1] += self.word_end
-        ids = self[word] = tuple(self.vocabulary[s] for s in self.merged(symbols) if s in self.vocabulary)
+        ids = tuple(self.vocabulary[s] for s in self.merged(symbols) if s in self.vocabulary)
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = ids
         return ids
 
     def merged(self, symbols: list[str]) -> list[str]:
@@ -102,11 +104,20 @@ class WordTokenizer(dict):
         return list(map(self.__getitem__, self.words(text)))
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+def _strings(definition: str) -> np.ndarray:
+    """The vocabulary's string for each token id."""
+    spec = json.loads(definition)
+    tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    strings = np.full(1 + max(tokens.values()), "", object)
+    strings[list(tokens.values())] = list(tokens)
+    return strings
+
+
 class _Definition:
     """A vocabulary file's content, sent to each executor once."""
 
@@ -149,7 +160,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     schema = StructType([rows.schema["row"], StructField("decoded", StringType())])
 
     def run(batches):
-        strings = np.array(definition.tokenizer().strings, dtype=object)
+        strings = _strings(definition.shared.value)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)

@@ -116,7 +116,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a language model of nine tenths of them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return maxent.scored(docs, docs.where(_remainder(10) != 0)).withColumn("held_out", _remainder(10) == 0)
+    return maxent.scored(docs, _remainder(10) != 0).withColumn("held_out", _remainder(10) == 0)
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

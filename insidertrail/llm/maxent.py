@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,7 +140,7 @@ def _unweighted(counts: DataFrame, total: int, distinct: int) -> Model:
     mass = np.cumsum(n)
     classes = np.minimum((mass - n) * (n_classes - 1) // max(1.0, mass[-1] if len(n) else 1), n_classes - 2).astype(np.int64)
     smoothed = n + SMOOTHING
-    masses = np.bincount(classes, weights=smoothed, minlength=n_classes)
+    masses = np.bincount(classes, weights=smoothed, minlength=n_classes).astype(np.float64)
     masses[-1] = total - n.sum() + SMOOTHING * (distinct - len(n) + 1)
     hashes = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
@@ -216,22 +216,23 @@ def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 _CONTEXTS = "part int, block long, contexts binary, counts binary"
 
 
-def _sent(model: Model, texts: list[str | None], block: int | None = None) -> pa.Table:
-    """The distinct contexts of a block of texts by part: to be answered, or without a block to learn from, with their counts."""
+def _sent(model: Model, texts: list[str | None], learns: np.ndarray, block: int) -> pa.Table:
+    """The distinct contexts of a block of texts by part, with their counts in the texts to learn from."""
     found, bounds = tokens(texts)
-    contexts, n = np.unique(_contexts(model, found, bounds, model.words(found)[2]), return_counts=True)
+    contexts, place = np.unique(_contexts(model, found, bounds, model.words(found)[2]), return_inverse=True)
+    n = np.bincount(place, np.repeat(learns, np.diff(bounds)), len(contexts)).astype(np.uint32)
     order, ends = _dealt(contexts, model.parts)
     sent = {
         "part": pa.array(np.arange(model.parts, dtype=np.int32)),
         "block": pa.array([block] * model.parts, pa.int64()),
         "contexts": _cut(contexts[order], ends),
-        "counts": _cut(n[order].astype(np.uint32), ends if block is None else ends * 0),
+        "counts": _cut(n[order], ends),
     }
     return pa.table(sent).filter(pa.array(np.diff(ends) > 0))
 
 
 def _answers(sent: DataFrame, shared, rounds: int) -> DataFrame:
-    """Log10 probability of the class in each context asked for, after learning the weights of word pairs.
+    """Log10 probability of the class in each context, after learning the weights of word pairs.
 
     All tokens after a pair of words have the same features, so a part learns
     the weights of its pairs without the others.
@@ -240,21 +241,19 @@ def _answers(sent: DataFrame, shared, rounds: int) -> DataFrame:
     def learn(group: pa.Table) -> pa.Table:
         model = shared.value
         n_classes, class_bits = len(model.prior), np.uint64(CLASS_BITS)
-        taught, asking = group.filter(group["block"].is_null()), group.filter(group["block"].is_valid())
-        both = [np.frombuffer(b"".join(g["contexts"].to_pylist()), np.uint64) for g in (taught, asking)]
-        n = np.frombuffer(b"".join(taught["counts"].to_pylist()), np.uint32)
-        pairs, place = np.unique(np.concatenate(both) >> class_bits, return_inverse=True)
-        kinds = [(x & np.uint64((1 << CLASS_BITS) - 1)).astype(np.int64) for x in both]
-        places = place[: len(n)], place[len(n) :]
-        seen = np.bincount(places[0] * n_classes + kinds[0], n, len(pairs) * n_classes).astype(np.float32).reshape(-1, n_classes)
+        contexts = np.frombuffer(b"".join(group["contexts"].to_pylist()), np.uint64)
+        n = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint32)
+        pairs, place = np.unique(contexts >> class_bits, return_inverse=True)
+        kind = (contexts & np.uint64((1 << CLASS_BITS) - 1)).astype(np.int64)
+        seen = np.bincount(place * n_classes + kind, n, len(pairs) * n_classes).astype(np.float32).reshape(-1, n_classes)
         total = seen.sum(axis=1)
         codes = np.stack([pairs >> np.uint64(CODE_BITS), pairs & np.uint64((1 << CODE_BITS) - 1)])
         scores = model.scores(model.rows(codes))
         for _ in range(rounds):
             scores += model.step(total, seen - total[:, None] * model.shares(scores))
-        logs = np.log10(np.maximum(model.shares(scores)[places[1], kinds[1]], 1e-30)).astype(np.float32)
-        ends = np.cumsum([0, *(len(x) // 8 for x in asking["contexts"].to_pylist())])
-        return pa.table({"part": asking["part"], "block": asking["block"], "logs": _cut(logs, ends)})
+        logs = np.log10(np.maximum(model.shares(scores)[place, kind], 1e-30)).astype(np.float32)
+        ends = np.cumsum([0, *(len(x) // 8 for x in group["contexts"].to_pylist())])
+        return pa.table({"part": group["part"], "block": group["block"], "logs": _cut(logs, ends)})
 
     return sent.groupBy("part").applyInArrow(learn, "part int, block long, logs binary")
 
@@ -288,22 +287,20 @@ def _score(model: Model, texts: list[str | None], answers: pa.Table) -> list[pa.
     ]
 
 
-def _scored_blocks(rows: DataFrame, training: DataFrame, shared, text: str, rounds: int = ROUNDS) -> DataFrame:
-    """`doc_id`, `text_hash` and the sums of `_score` for each of `rows`."""
+def _scored_blocks(rows: DataFrame, shared, rounds: int = ROUNDS) -> DataFrame:
+    """`doc_id`, `text_hash` and the sums of `_score` for each of `rows`.
+
+    Each block of texts sends its contexts once: to be learnt from where its
+    texts are, and to be answered.
+    """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(size // BLOCK + 1)))
 
-    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in blocks(batch.column(0), BLOCK):
-                yield from _sent(shared.value, batch.column(0).slice(start, end - start).to_pylist()).to_batches()
+    def send(texts: pa.Table) -> pa.Table:
+        learns = texts["learns"].to_numpy().astype(np.float64)
+        return _sent(shared.value, texts["text"].to_pylist(), learns, texts["block"][0].as_py())
 
-    def ask(texts: pa.Table) -> pa.Table:
-        return _sent(shared.value, texts["text"].to_pylist(), texts["block"][0].as_py())
-
-    taught = training.select(F.col(text).cast("string").alias("text")).mapInArrow(teach, _CONTEXTS)
-    asked = rows.groupBy("block").applyInArrow(ask, _CONTEXTS)
-    answers = stored(_answers(taught.union(asked), shared, rounds), "answers")
+    answers = stored(_answers(rows.groupBy("block").applyInArrow(send, _CONTEXTS), shared, rounds), "answers")
     schema = StructType([rows.schema["doc_id"], rows.schema["text_hash"], *StructType.fromDDL(_PARTS)])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -325,21 +322,27 @@ def _passing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def scored(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Log10 probability of every whole text of `docs`, learning from the texts of `training`.
+def scored(docs: DataFrame, learns: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """Log10 probability of every whole text of `docs`, learning from those rows for which `learns` is true.
 
     Returns one row per row of `docs`: `doc_id`, `n_tokens` (words and the end
     of the text), `n_known` (those that training texts have), `train_tokens`,
     `base_score` from smoothed word frequencies alone, and `score` from the model.
-    A null text has only its end.
+    A null text has only its end.  Without a text to learn from, all words are
+    unknown and equally likely.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    rows = docs.select(
+        F.col(id_col).alias("doc_id"),
+        F.col(text).cast("string").alias("text"),
+        F.coalesce(learns, F.lit(False)).alias("learns"),
+        F.xxhash64(F.col(text).cast("string")).alias("text_hash"),
+    )
+    training = rows.where("learns").select("text")
     with _passing_shuffles(docs.sparkSession):
-        counts = stored(word_counts(training, text), "word-counts")
+        counts = stored(word_counts(training), "word-counts")
         distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        shared = docs.sparkSession.sparkContext.broadcast(train(training, counts, total, distinct, text))
-        parts = stored(_scored_blocks(rows, training, shared, text), "scores")
+        shared = docs.sparkSession.sparkContext.broadcast(train(training, counts, total, distinct))
+        parts = stored(_scored_blocks(rows, shared), "scores")
     # Rows that repeat a document would add up; each brings a mark by which the sums are divided.
     mark = F.array(F.struct(F.lit(None).cast("long").alias("word"), F.lit(1).cast("long").alias("n")))
     others = parts.where(F.size("others") > 0).select("doc_id", "text_hash", F.explode(F.concat("others", mark)).alias("other"))

@@ -32,6 +32,8 @@ BAND = 6
 BANDS = sketches.BUCKETS // BAND
 #: Members of a bucket compared in one group of rows.
 BLOCK = 1000
+#: Sets of fewer shingles are compared without an estimate, which would be too rough.
+SMALL = 24
 
 _SKETCH = "n_shingles long, set_hash binary, registers binary"
 
@@ -84,15 +86,16 @@ def _sketch_matrix(column: pa.Array) -> np.ndarray:
 
 def _promising(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Those pairs (a, b) whose sketches allow the similarity."""
-    registers = classes.select("id", "registers")
-    both = pairs.join(registers.toDF("a", "left"), "a").join(registers.toDF("b", "right"), "b")
+    sketch = classes.select("id", "registers", "n_shingles")
+    both = pairs.join(sketch.toDF("a", "left", "left_size"), "a").join(sketch.toDF("b", "right", "right_size"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             share = (_sketch_matrix(batch["left"]) == _sketch_matrix(batch["right"])).mean(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(_possible(share, similarity)))
+            chosen = _possible(share, similarity) | (batch["size"].to_numpy() < SMALL)
+            yield batch.select(["a", "b"]).filter(pa.array(chosen))
 
-    return both.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    return both.select("a", "b", "left", "right", F.least("left_size", "right_size").alias("size")).mapInArrow(run, "a long, b long")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,7 +159,8 @@ def _links_apart(shared: DataFrame, joined: DataFrame, classes: DataFrame, sets:
             near = others[parts[others] != parts[x]]
             same = sketch[near] == sketch[x]
             earlier = same[:, : band * BAND].reshape(len(near), band, BAND).all(axis=2).any(axis=1)
-            near = near[_possible(same.mean(axis=1), percent / 100) & ~earlier]
+            small = np.minimum(sizes[near], sizes[x]) < SMALL
+            near = near[(_possible(same.mean(axis=1), percent / 100) | small) & ~earlier]
             if not len(near):
                 continue
             common = _shared_sizes(sets[int(x)].values.to_numpy().view(np.uint64), sets.take(pa.array(near)))
@@ -191,11 +195,11 @@ def near_duplicates(
     rows = stored(sketched(docs, shingle, id_col, text), "sketches")
     filled = rows.where("set_hash is not null and doc_id is not null")
     equal = stored(
-        filled.groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min("registers").alias("registers")),
+        filled.groupBy("set_hash").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min("registers").alias("registers"), F.min("n_shingles").alias("n_shingles")),
         "shingle-classes",
     )
     # An id may stand for several sets only where ids repeat; one of them carries it on.
-    classes = equal.groupBy("id").agg(F.min("registers").alias("registers"))
+    classes = equal.groupBy("id").agg(F.min("registers").alias("registers"), F.min("n_shingles").alias("n_shingles"))
     shared = stored(_shared_buckets(classes), "buckets")
     first_tries = (
         shared.select(F.col("before").alias("a"), F.col("id").alias("b"))

@@ -6,6 +6,7 @@ long text, and extra columns named like results.
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -111,6 +112,14 @@ def test_near_duplicates(docs, rows):
     assert got == {(i, len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_small_sets_at_the_limit_are_linked(spark):
+    # Made-up pairs of 7 and 8 words share four of five shingles of four words.
+    words = lambda n: [f"a{n}", f"b{n}", f"c{n}", f"d{n}", f"e{n}", f"f{n}", f"g{n}"]
+    rows = [(2 * n + more, " ".join(words(n) + ["more"] * more)) for n in range(6000) for more in (0, 1)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4, percent=80)
+    assert got.where("component_id % 2 = 1").count() == 0
+
+
 def test_exact_duplicates(docs, rows):
     groups = defaultdict(list)
     for i, text, *_ in rows:
@@ -174,12 +183,14 @@ def test_archives_return_every_page(spark):
 
 
 def test_language_model_counts_and_sums_to_one(docs, rows):
-    got = {r.doc_id: r for r in maxent.scored(docs, docs.where("doc_id != 7")).collect()}
+    got = {r.doc_id: r for r in maxent.scored(docs, F.col("doc_id") != 7).collect()}
     counts = Counter(w for i, t, *_ in rows if i != 7 for w in [*lower(t).split(), None])
     for i, text, *_ in rows:
         words = [*lower(text).split(), None]
         assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(w in counts for w in words))
         assert got[i].train_tokens == counts.total()
+        whole = counts.total() + 0.1 * (len(counts) + 1)
+        assert got[i].base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / whole) for w in words), rel=1e-9)
         assert got[i].score < 0
 
 
@@ -193,10 +204,18 @@ def test_language_model_tells_many_word_pairs_apart(spark):
         for n in range(2000)
         for wrong in (0, 1)
     ]
-    score = {r.doc_id: r.score for r in maxent.scored(spark.createDataFrame(probes, "doc_id long, text string"), training).collect()}
+    texts = spark.createDataFrame(probes, "doc_id long, text string").unionByName(training, allowMissingColumns=True)
+    scores = maxent.scored(texts, F.col("doc_id").isNull())
+    score = {r.doc_id: r.score for r in scores.collect()}
     assert sum(score[n] > score[2000 + n] for n in range(2000)) > 1950
 
 
+def test_language_model_without_training_texts(docs, rows):
+    for r in maxent.scored(docs, F.lit(False)).collect():
+        assert (r.n_known, r.train_tokens) == (0, 0)
+        assert r.base_score == pytest.approx(0, abs=1e-9) and math.isfinite(r.score)
+
+
 def test_language_model_grows_with_its_training_texts():
     small, large = maxent.sizes(4_000_000, 400_000), maxent.sizes(5_000_000_000, 40_000_000)
     assert all(a < b for a, b in zip(small, large, strict=True))
@@ -232,7 +251,7 @@ def test_empty_tables(spark, nothing):
         exact_dedup.exact_duplicates(nothing),
         line_dedup.without_repeated_lines(nothing, fresh_dir(spark, "runs")),
         decontaminate.benchmark_passages(nothing, benchmark),
-        maxent.scored(nothing, nothing),
+        maxent.scored(nothing, F.lit(True)),
         language.identify(nothing, language.train(nothing)),
         bpe.encode(nothing, os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY)),
         warc.read_archives(spark, path),
