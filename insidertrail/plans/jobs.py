@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insidertrail.operators import analytics as A
-from insidertrail.operators import ingest, market, models, quality
+from insidertrail.operators import history, ingest, market, models, quality
 from insidertrail.plans import backfill, pages, publish, workspace
 from insidertrail.plans.ingest import IngestPlan, LandedTables
 from insidertrail.plans.ingest import ingest_derivatives as run_derivatives
@@ -68,6 +68,14 @@ def flow_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.flow_kpis(ModelGraph.from_tables(spark, tables_dir).flows)
 
 
+def point_in_time_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The totals of ``flow_kpis`` after each filed date, from what had been filed by then."""
+    lake = tables.lake_transactions(spark, tables_dir)
+    spans = workspace.stored(history.issuer_day_spans(history.open_market_versions(lake)), "issuer_day_spans")
+    dates = lake.select("filed_date").where("filed_date is not null").distinct()
+    return history.point_in_time_kpis(dates, spans)
+
+
 def daily_flows_vs_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = ModelGraph.from_tables(spark, tables_dir)
     return A.daily_flows_vs_index(g.flows, index_levels(spark, tables_dir))

@@ -133,6 +133,14 @@ def latest_status(status: DataFrame) -> DataFrame:
     )
 
 
+def latest_status_json(status: DataFrame) -> DataFrame:
+    """The freshness record as one JSON object (column ``json``), its time in
+    UTC to the second."""
+    in_utc = F.to_utc_timestamp("written_at", F.current_timezone())
+    record = latest_status(status).withColumn("written_at", F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'+00:00'"))
+    return record.select("partition", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json"))
+
+
 def read_freshness(spark: SparkSession, path: str) -> DataFrame:
     """The stored freshness record, or no rows."""
     if not _fs_exists(spark, path):
@@ -144,12 +152,9 @@ def publish_freshness(status: DataFrame, path: str) -> None:
     """Store the latest of the status records as one JSON object, unless the
     stored one is of a later date.  Times are UTC, to the second."""
     spark = status.sparkSession
-    in_utc = F.to_utc_timestamp("written_at", F.current_timezone())
-    record = latest_status(status).withColumn("written_at", F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'+00:00'"))
-    new, stored = record.first(), read_freshness(spark, path).first()
+    new, stored = latest_status_json(status).first(), read_freshness(spark, path).first()
     if new and not (stored and stored.partition > new.partition):
-        one = spark.createDataFrame([new], schemas.FRESHNESS).coalesce(1)
-        one.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+        spark.createDataFrame([(new.json,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def missing_partitions(status: DataFrame, start="2024-07-22", end="2026-06-30") -> DataFrame:

@@ -83,12 +83,30 @@ def test_transactions_at_any_depth_in_document_order(spark):
         (lambda body: body + "text", False),
         (lambda body: body.replace("</issuer>", ""), False),
         (lambda body: body.replace("ownershipDocument", "otherDocument"), False),
+        (lambda body: body + "<!-- one -- two -->", False),
+        (lambda body: " " + body, False),
+        (lambda body: body.replace("<issuer>", "<issuer><x:note/>"), False),
+        (lambda body: body.replace("<issuer>", "<issuer x:nil='1'>"), False),
+        (lambda body: body.replace("<issuer>", "<issuer xmlns:x='urn:x'><x:note/>"), True),
+        (lambda body: body.replace("<issuer>", "<issuer><link>see http://a.example/?a=1</link>"), True),
+        (lambda body: body.replace("<nonDerivativeTable>", "<nonDerivativeTable><nonDerivativeTransaction/>"), False),
+        (lambda body: body.replace("<nonDerivativeTable>", "<nonDerivativeTable><nonDerivativeTransaction a='1' />"), False),
     ],
 )
 def test_one_well_formed_root(spark, change, ok):
     assert _parsed(spark, change(ownership_xml())).ok == ok
 
 
+def test_markup_inside_cdata_is_text(spark):
+    # Made up: a name that looks like a comment and a note that looks like a transaction.
+    body = ownership_xml(txns=[transaction(shares="4")])
+    name = body.split("<issuerName>")[1].split("</issuerName>")[0]
+    body = body.replace(f"<issuerName>{name}<", "<issuerName><![CDATA[A <!-- B --> C]]><", 1)
+    body = body.replace("</ownershipDocument>", "<remarks><![CDATA[<nonDerivativeTransaction></nonDerivativeTransaction>]]></remarks></ownershipDocument>")
+    found = _parsed(spark, body)
+    assert (found.ok, found.issuer_name, [t.shares for t in found.transactions]) == (True, "A <!-- B --> C", [4.0])
+
+
 @pytest.mark.parametrize("body,absent", [("{}", True), ('{"directory": {}}', True), ('{"directory": 1}', False), ("[]", False), ("{} x", False)])
 def test_listing_without_files(spark, body, absent):
     listings = spark.createDataFrame([(DAY, "/d", 200, FETCHED, body)], schemas.LISTINGS)
