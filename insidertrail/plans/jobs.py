@@ -46,7 +46,7 @@ def insider_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def owner_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The owner mart, written as a table and read back."""
-    return workspace.stored(ModelGraph.from_tables(spark, tables_dir).txns, "owner_transactions")
+    return workspace.stored(ModelGraph.with_stored_staging(spark, tables_dir).txns, "owner_transactions")
 
 
 def index_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def daily_flows_vs_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def notable_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = ModelGraph.from_tables(spark, tables_dir)
+    g = ModelGraph.with_stored_staging(spark, tables_dir)
     return A.notable_trades(g.txns, g.flows)
 
 
@@ -103,7 +103,7 @@ def filing_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_buys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.cluster_buys(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.cluster_buys(ModelGraph.with_stored_staging(spark, tables_dir).txns)
 
 
 def issuer_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def issuer_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def issuer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.issuer_history(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.issuer_history(ModelGraph.with_stored_staging(spark, tables_dir).txns)
 
 
 def owner_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def owner_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.owner_history(ModelGraph.from_tables(spark, tables_dir).txns)
+    return A.owner_history(ModelGraph.with_stored_staging(spark, tables_dir).txns)
 
 
 def code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,7 +360,7 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.entity_pages(spark, ModelGraph.from_tables(spark, tables_dir).txns, workspace.fresh_dir(spark, "pages"))
+    return pages.entity_pages(spark, ModelGraph.with_stored_staging(spark, tables_dir).txns, workspace.fresh_dir(spark, "pages"))
 
 
 def backfill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from insidertrail.operators import market, models
+from insidertrail.plans import workspace
 from insidertrail.sources import tables
 
 
@@ -20,8 +21,8 @@ class ModelGraph:
     txns: DataFrame
 
     @classmethod
-    def from_lake(cls, lake: DataFrame) -> "ModelGraph":
-        staged = models.staging(lake)
+    def from_lake(cls, lake: DataFrame, staged: DataFrame | None = None) -> "ModelGraph":
+        staged = staged or models.staging(lake)
         return cls(
             lake,
             staged,
@@ -34,6 +35,13 @@ class ModelGraph:
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "ModelGraph":
         return cls.from_lake(tables.lake_transactions(spark, tables_dir))
 
+    @classmethod
+    def with_stored_staging(cls, spark: SparkSession, tables_dir: str) -> "ModelGraph":
+        """For the owner mart, which reads its rows, their purchases and the first
+        buys: the lake is scanned and resolved once, and all three read the result."""
+        lake = tables.lake_transactions(spark, tables_dir)
+        return cls.from_lake(lake, workspace.stored(models.staging(lake), "staging"))
+
 
 def index_levels(spark: SparkSession, tables_dir: str, min_rows: int = market.MIN_ROWS) -> DataFrame:
     """The series a replay of every landed download would leave stored."""

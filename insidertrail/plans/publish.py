@@ -4,20 +4,28 @@ check passes.
 
 Staging is written once to the run's folder and both marts are built from
 that stored copy (each mart would otherwise re-run resolution); the checks
-read the stored marts, and publishing copies them to their public place,
-each replacing its previous version whole.  A failing check publishes and
-replaces nothing.
+read the stored marts.  A failing check publishes nothing.
+
+A publication is a release: its datasets are written to a folder of their own,
+and one record in the list of releases then makes them current together.
+Readers see the whole old release or the whole new one, also if a write fails
+on the way.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from insidertrail.operators import market, models, quality
 from insidertrail.plans import workspace
+from insidertrail.sources.lake import path_exists
 
 DATASETS = ("insider_flows", "owner_transactions", "index_levels")
+RELEASES = T.StructType([T.StructField("release", T.LongType()), T.StructField("folder", T.StringType())])
 PUBLISHED = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows", T.LongType())])
 
 
@@ -53,16 +61,27 @@ def publish_marts(
     report = quality.quality_report(staged, flows, txns, levels.select("date", "close")).collect()
     if not all(r.passed for r in report):
         return spark.createDataFrame([], PUBLISHED)
-    counts = []
-    for name, df in zip(DATASETS, (flows, txns, levels)):
-        target = f"{publish_root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        counts.append((name, published_view(spark, publish_root, name, df.schema).count()))
-    return spark.createDataFrame(counts, PUBLISHED)
+    root = publish_root.rstrip("/")
+    folder = f"{root}/{uuid.uuid4().hex}"
+    frames = dict(zip(DATASETS, (flows, txns, levels), strict=True))
+    for name, df in frames.items():
+        df.write.parquet(f"{folder}/{name}")
+    last = releases(spark, publish_root).agg(F.max("release")).first()[0] or 0
+    spark.createDataFrame([(last + 1, folder)], RELEASES).coalesce(1).write.mode("append").parquet(f"{root}/releases")
+    return spark.createDataFrame(
+        [(name, published_view(spark, publish_root, name, df.schema).count()) for name, df in frames.items()], PUBLISHED
+    )
+
+
+def releases(spark: SparkSession, publish_root: str) -> DataFrame:
+    """Every release so far with its folder; the greatest number is current."""
+    path = f"{publish_root.rstrip('/')}/releases"
+    return spark.read.schema(RELEASES).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], RELEASES)
 
 
 def published_view(spark: SparkSession, publish_root: str, name: str, schema: T.StructType) -> DataFrame:
-    """A published dataset, also registered as a temporary view by name."""
-    df = spark.read.schema(schema).parquet(f"{publish_root.rstrip('/')}/{name}")
+    """A dataset of the current release, also registered as a temporary view by name."""
+    folder = releases(spark, publish_root).agg(F.max_by("folder", F.struct("release", "folder"))).first()[0]
+    df = spark.read.schema(schema).parquet(f"{folder}/{name}")
     df.createOrReplaceTempView(name)
     return df

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from insidertrail import schemas
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
@@ -32,7 +32,7 @@ def partition_path(lake_path: str, day: dt.date) -> str:
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """Every row of the lake with its 22 columns; ``filed_date`` comes from
     the partition folder.  A lake not yet written reads as empty."""
-    if not _fs_exists(spark, lake_path):
+    if not path_exists(spark, lake_path):
         return spark.createDataFrame([], schemas.LAKE)
     return spark.read.schema(schemas.LAKE).option("basePath", lake_path).parquet(lake_path)
 
@@ -83,7 +83,7 @@ def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[d
 
 def withdraw_partitions(spark: SparkSession, path: str, dates: Iterable, schema) -> None:
     """Empty those of the dates' partitions that exist."""
-    _write_empty(spark, path, [d for d in _as_dates(dates) if _fs_exists(spark, partition_path(path, d))], schema)
+    _write_empty(spark, path, [d for d in _as_dates(dates) if path_exists(spark, partition_path(path, d))], schema)
 
 
 def _write_empty(spark: SparkSession, path: str, days: list, schema, concurrency: int = 8) -> None:
@@ -104,7 +104,7 @@ def _write_empty(spark: SparkSession, path: str, days: list, schema, concurrency
 
 
 def read_status(spark: SparkSession, status_path: str) -> DataFrame:
-    if not _fs_exists(spark, status_path):
+    if not path_exists(spark, status_path):
         return spark.createDataFrame([], schemas.PARTITION_STATUS)
     return spark.read.schema(schemas.PARTITION_STATUS).parquet(status_path)
 
@@ -143,7 +143,7 @@ def latest_status_json(status: DataFrame) -> DataFrame:
 
 def read_freshness(spark: SparkSession, path: str) -> DataFrame:
     """The stored freshness record, or no rows."""
-    if not _fs_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schemas.FRESHNESS)
     return spark.read.schema(schemas.FRESHNESS).json(path)
 
@@ -230,13 +230,13 @@ def partition_calendar(spark: SparkSession, start, end) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine of skipped entries, with its fixed schema."""
-    if not _fs_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schemas.QUARANTINE)
     return spark.read.schema(schemas.QUARANTINE).option("basePath", path).parquet(path)
 
 
 def read_derivatives(spark: SparkSession, path: str) -> DataFrame:
     """The table of derivative lines, with its fixed schema."""
-    if not _fs_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schemas.DERIVATIVES)
     return spark.read.schema(schemas.DERIVATIVES).option("basePath", path).parquet(path)

@@ -69,3 +69,8 @@ def test_window_bound_reaches_the_scan(spark, sf001):
 def test_documents_are_parsed_once_for_their_lines(spark, sf001):
     parsers = [len(re.findall("XmlToStructs|from_xml", _plan(job(spark, sf001)))) for job in (jobs.parse_filings, jobs.flatten_transactions)]
     assert 0 < parsers[1] <= parsers[0]
+
+
+def test_owner_mart_reads_the_lake_once(spark, sf001):
+    plan = jobs.issuer_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "lake_transactions" not in plan and "/staging-" in plan

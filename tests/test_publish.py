@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from insidertrail import schemas
 from insidertrail.operators import models
@@ -11,7 +13,7 @@ from insidertrail.plans.backfill import backfill_missing
 from insidertrail.plans.daily import daily_run
 from insidertrail.plans.ingest import LandedTables
 from insidertrail.plans.pages import entity_pages
-from insidertrail.plans.publish import publish_marts
+from insidertrail.plans.publish import publish_marts, published_view, releases
 from insidertrail.sources import lake as L
 from landed import FETCHED, frames, index_body, listing_body, ownership_xml, transaction
 from rows import D, lake, lake_row
@@ -30,7 +32,25 @@ def test_publish_only_when_checks_pass(spark, scratch):
     assert spark.table("owner_transactions").count() == 2
     bad = lake(spark, [lake_row(acquired_disposed="")] * 3)
     assert publish_marts(spark, bad, _downloads(spark), root, min_rows=2).count() == 0
-    assert spark.read.parquet(f"{root}/owner_transactions").count() == 2
+    assert spark.table("owner_transactions").count() == 2 and releases(spark, root).count() == 1
+
+
+def test_failed_write_leaves_the_old_release(spark, scratch, monkeypatch):
+    root = f"{scratch}/published"
+    publish_marts(spark, lake(spark, [lake_row()]), _downloads(spark), root, min_rows=2)
+    write = DataFrameWriter.parquet
+
+    def full_disk(self, path, *args, **options):
+        if path.startswith(root) and path.endswith("owner_transactions"):
+            raise OSError("disk full")
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", full_disk)
+    two = lake(spark, [lake_row(), lake_row(transaction_seq=1)])
+    with pytest.raises(OSError):
+        publish_marts(spark, two, _downloads(spark), root, min_rows=2)
+    schema = spark.table("owner_transactions").schema
+    assert published_view(spark, root, "owner_transactions", schema).count() == 1
 
 
 def _landed(spark, days, **line):
@@ -78,7 +98,7 @@ def test_daily_run_publishes_unless_a_check_fails(spark, scratch):
     assert run(_landed(spark, [wed], ad=None)) == [
         ("ingest", "2026-03-04 written", 1), ("publish", "blocked by a failed check", 0),
     ]
-    assert spark.read.parquet(f"{scratch}/published/owner_transactions").count() == 1
+    assert spark.table("owner_transactions").count() == 1
 
 
 def test_entity_pages(spark, scratch):
