@@ -22,41 +22,27 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         span *= 2
 
 
-class Bits:
-    """A packed sequence of bits that counts the ones before any place."""
-
-    def __init__(self, bits: np.ndarray):
-        packed = np.zeros(len(bits) // 64 + 1, np.uint64)
-        packed.view(np.uint8)[: -(-len(bits) // 8)] = np.packbits(bits, bitorder="little")
-        self.words = packed
-        self.before = np.r_[0, np.cumsum(np.bitwise_count(packed[:-1]))].astype(np.int32)
-        self.zeros = len(bits) - int(np.count_nonzero(bits))
-
-    def ones(self, end: np.ndarray) -> np.ndarray:
-        word = end >> 6
-        inside = (np.uint64(1) << (end & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[word] + np.bitwise_count(self.words[word] & inside)
-
-
 class WaveletTree:
     """Counts of a symbol in any prefix of a sequence, one bit of the symbol per level."""
 
     def __init__(self, symbols: np.ndarray, size: int):
         self.shifts = range(max(1, int(size - 1).bit_length()) - 1, -1, -1)
-        self.levels = []
+        self.ones, self.zeros = [], []
         for shift in self.shifts:
-            bits = (symbols >> shift) & 1 == 1
-            self.levels.append(Bits(bits))
-            symbols = np.r_[symbols[~bits], symbols[bits]]
+            bits = (symbols >> shift) & 1
+            ones = np.zeros(len(bits) + 1, np.int32)
+            np.cumsum(bits, out=ones[1:])
+            self.ones.append(ones)
+            self.zeros.append(len(bits) - int(ones[-1]))
+            symbols = np.r_[symbols[bits == 0], symbols[bits == 1]]
 
     def rank(self, symbol: np.ndarray, end: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before its `end`."""
         start = np.zeros_like(end)
-        for shift, level in zip(self.shifts, self.levels, strict=True):
+        for shift, ones, zeros in zip(self.shifts, self.ones, self.zeros, strict=True):
             one = (symbol >> shift) & 1 == 1
-            ahead = level.ones(start), level.ones(end)
-            start = np.where(one, level.zeros + ahead[0], start - ahead[0])
-            end = np.where(one, level.zeros + ahead[1], end - ahead[1])
+            start = np.where(one, zeros + ones[start], start - ones[start])
+            end = np.where(one, zeros + ones[end], end - ones[end])
         return end - start
 
 
@@ -74,7 +60,7 @@ class FMIndex:
         self.tree = WaveletTree(self.last, size)
         self.before = np.r_[0, np.cumsum(np.bincount(text, minlength=size))]
         sampled = order % step == 0
-        self.sampled, self.places = Bits(sampled), order[sampled].astype(np.int32)
+        self.sampled, self.rows, self.places = sampled, np.flatnonzero(sampled), order[sampled]
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the sorted suffixes that start with each pattern: first, end.
@@ -94,12 +80,10 @@ class FMIndex:
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Text positions of the suffixes in these rows."""
         rows, steps = rows.copy(), np.zeros(len(rows), np.int64)
-        walking = np.arange(len(rows))
-        while True:
-            at = rows[walking]
-            walking = walking[self.sampled.ones(at + 1) == self.sampled.ones(at)]
-            if not len(walking):
-                return self.places[self.sampled.ones(rows)] + steps
+        walking = np.flatnonzero(~self.sampled[rows])
+        while len(walking):
             symbol = self.last[rows[walking]]
             rows[walking] = self.before[symbol] + self.tree.rank(symbol, rows[walking])
             steps[walking] += 1
+            walking = walking[~self.sampled[rows[walking]]]
+        return self.places[np.searchsorted(self.rows, rows)] + steps
