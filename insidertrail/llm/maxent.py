@@ -38,6 +38,8 @@ SMOOTHING = 0.1
 ROUNDS = 2
 #: Text bytes whose distinct contexts are sent together.
 BLOCK = 8 << 20
+#: Shares of the contexts that are sent, answered and stored one after the other, to need less disk at once.
+PASSES = 2
 #: A context is written as two codes of words and a class, 64 bits together.
 CODE_BITS, CLASS_BITS = 29, 6
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -290,17 +292,25 @@ def _score(model: Model, texts: list[str | None], answers: pa.Table) -> list[pa.
 def _scored_blocks(rows: DataFrame, shared, rounds: int = ROUNDS) -> DataFrame:
     """`doc_id`, `text_hash` and the sums of `_score` for each of `rows`.
 
-    Each block of texts sends its contexts once: to be learnt from where its
-    texts are, and to be answered.
+    Each block of texts sends every context once, with its count in the texts
+    to learn from, and has it answered.
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(size // BLOCK + 1)))
 
-    def send(texts: pa.Table) -> pa.Table:
-        learns = texts["learns"].to_numpy().astype(np.float64)
-        return _sent(shared.value, texts["text"].to_pylist(), learns, texts["block"][0].as_py())
+    def sender(turn: int):
+        def send(texts: pa.Table) -> pa.Table:
+            learns = texts["learns"].to_numpy().astype(np.float64)
+            sent = _sent(shared.value, texts["text"].to_pylist(), learns, texts["block"][0].as_py())
+            return sent.filter(pa.array(sent["part"].to_numpy() % PASSES == turn))
 
-    answers = stored(_answers(rows.groupBy("block").applyInArrow(send, _CONTEXTS), shared, rounds), "answers")
+        return send
+
+    answers = None
+    for turn in range(PASSES):
+        sent = rows.groupBy("block").applyInArrow(sender(turn), _CONTEXTS)
+        answered = stored(_answers(sent, shared, rounds), "answers")
+        answers = answers.union(answered) if answers else answered
     schema = StructType([rows.schema["doc_id"], rows.schema["text_hash"], *StructType.fromDDL(_PARTS)])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
