@@ -99,7 +99,7 @@ def without_repeated_lines(
         F.xxhash64("text").alias("text_hash"),
         F.transform(split, lambda line: _line_hashes(line, least_chars)).alias("keys"),
     )
-    keys = stored(keys.where(F.exists("keys", lambda k: k.isNotNull())), "line-keys")
+    keys = stored(keys.where(F.exists("keys", lambda k: k.isNotNull())).distinct(), "line-keys")
     runs = LineRuns(docs.sparkSession, path)
     for batch in range(batches):
         mine = keys.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch)
@@ -107,7 +107,7 @@ def without_repeated_lines(
         runs.add(lines.select("key.*", "doc_id"))
     repeated = stored(runs.seen().where(F.col("documents") >= least_documents), "repeated-lines")
     dropped = (
-        keys.distinct().select("doc_id", "text_hash", F.posexplode("keys").alias("number", "key"))
+        keys.select("doc_id", "text_hash", F.posexplode("keys").alias("number", "key"))
         .select("doc_id", "text_hash", "number", "key.*")
         .join(repeated, _HASHES)
         .where("doc_id < last_id")

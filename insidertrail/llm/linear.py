@@ -32,5 +32,7 @@ def support_vectors(x: np.ndarray, positive: np.ndarray, rounds: int = 200) -> t
 
 
 def logistic(x: np.ndarray, positive: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, float]:
-    """Logistic regression."""
+    """Logistic regression; without rows to learn from, nothing is likely."""
+    if not len(x):
+        return np.zeros(x.shape[1]), -30.0
     return _descend(lambda score: sigmoid(score) - positive, x, 0.25, rounds)

@@ -13,13 +13,13 @@ from insidertrail.llm.linear import logistic, sigmoid
 from insidertrail.llm.texts import map_texts
 from insidertrail.llm.words import word_hashes
 
-#: Word beginnings, in bytes, that describe a text; they hold for inflected forms too.
-BEGINNINGS = (4, 5, 6, 7)
+#: Word beginnings, in bytes, that describe a text beside its whole words; they hold for inflected forms too.
+BEGINNINGS = (4, 5, 6, 7, None)
 _BITS = 20
 
 
 def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text number, hashed word beginning) pairs of whole texts, in order."""
+    """Distinct (text number, hashed word or word beginning) pairs of whole texts, in order."""
     keys = []
     for length in BEGINNINGS:
         hashes, bounds = word_hashes(texts, length)
@@ -56,7 +56,7 @@ class ToxicityChain:
         """The hashes whose share of positive texts differs most surely from that of all texts."""
         seen = np.bincount(hashes, minlength=1 << _BITS)
         positive = np.bincount(hashes, weights=label[texts], minlength=1 << _BITS)
-        share = label.mean()
+        share = label.mean() if len(label) else 0.0
         surplus = np.abs(positive - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
         best = np.argsort(-surplus, kind="stable")[:size]
         return best[surplus[best] > 3]
@@ -88,7 +88,8 @@ def train(
     """Learn the 0/1 columns `categories` of `labels`, in that order, from at most `sample` rows.
 
     The rows are those with the smallest hash of their id.  Rows with a null
-    label or text teach nothing.
+    label or text teach nothing.  Without any labelled text, every probability
+    is near 0.
     """
     known = labels.select(F.col(id_col).alias("id"), F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"))
     known = known.where(~F.exists("labels", lambda x: x.isNull())).dropDuplicates(["id"])

@@ -148,6 +148,21 @@ def test_repeated_lines(spark, docs, rows):
     assert found(got, "doc_id", "text") == expected
 
 
+def test_a_row_stored_twice_is_one_document(spark):
+    line = "A line that two documents share."
+    docs = spark.createDataFrame([(1, line), (1, line), (2, line)], "doc_id long, text string")
+    got = line_dedup.without_repeated_lines(docs, fresh_dir(spark, "runs"))
+    assert got.where("n_dropped > 0").count() == 0
+
+
+def test_toxicity_without_labels(spark, docs):
+    labels = spark.createDataFrame([(9, 1), (10, None)], "doc_id long, toxic int")
+    for some in (labels, labels.where("toxic is null")):
+        rated = toxicity.rate(docs, toxicity.train(docs, some, ["toxic"]), ["toxic"])
+        assert rated.where("toxic between 0 and 1").count() == docs.count()
+    assert rated.where("toxic >= 0.01").count() == 0
+
+
 def test_shards_are_even_and_move_little(spark, docs):
     records = sharding.slotted(docs, slots=64)
     sizes = sharding.slot_sizes(records, slots=64)
