@@ -268,9 +268,12 @@ def aligned(
     for part in range(parts):
         some = counts.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part).toPandas().sort_values("pair")
         sent = context.broadcast(tuple(some[c].to_numpy(np.int64) for c in ("pair", "n", "best")))
-        found.append(stored(_summed(tokens, shared, sent, with_groups=part == 0), "aligned"))
-        sent.destroy()
-    whole, *others = found
+        sums = _summed(tokens, shared, sent, with_groups=part == 0)
+        if part:
+            sums = stored(sums.select("number", "n_best", "count_sum"), "sums")
+            sent.destroy()
+        found.append(sums)
+    whole, *others = found  # the groups, which take more room than the texts, are never stored
     for more in others:
         more = more.select("number", F.col("n_best").alias("best"), F.col("count_sum").alias("sum"))
         whole = whole.join(more, "number").withColumns(
