@@ -20,6 +20,26 @@ from insidertrail.llm.texts import map_texts
 #: White space as the vocabulary's split pattern means it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+#: Letters and numbers of recent Unicode versions that the vocabulary's split pattern does not count as such.
+_UNASSIGNED = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    r"\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
+
+#: Capitals of recent Unicode versions, which Python does not lower-case yet.
+_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B,
+    **{capital: capital + 0x20 for capital in range(0x10D50, 0x10D66)},
+    **{capital: capital + 0x1B for capital in range(0x16EA0, 0x16EB9)},
+}
+
 #: Letters of the longest words whose ids are kept for their next occurrence.
 LONGEST_KEPT = 40
 
@@ -35,6 +55,10 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+class _NewerCharacter(Exception):
+    """A word holds a character on which the installed Unicode tables differ from the vocabulary's."""
+
+
 class WordTokenizer(dict):
     """Token ids of each word, worked out on first use and kept for up to `limit` words of common length."""
 
@@ -46,21 +70,30 @@ class WordTokenizer(dict):
         self.word_end: str = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         pattern = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
-        self.words = regex.compile(pattern.replace(r"\s", _SPACE)).findall
+        pattern = pattern.replace(r"\s", _SPACE)
+        self.words = regex.compile(pattern).findall
+        older = pattern.replace(r"\p{L}", rf"[\p{{L}}--[{_UNASSIGNED}]]").replace(r"\p{N}", rf"[\p{{N}}--[{_UNASSIGNED}]]")
+        self.older_words = regex.compile(older, regex.V1).findall
+        self.newer = regex.compile(f"[{_UNASSIGNED}{''.join(map(chr, _CAPITALS))}]").search
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = _byte_letters()
         self.limit = limit
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        symbols = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
-        symbols[-1] += self.word_end
-        ids = tuple(self.vocabulary[s] for s in self.merged(symbols) if s in self.vocabulary)
+        if self.newer(word):
+            raise _NewerCharacter
+        ids = self.word_ids(word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= self.limit:
                 self.clear()
             self[word] = ids
         return ids
 
+    def word_ids(self, word: str) -> tuple[int, ...]:
+        symbols = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
+        symbols[-1] += self.word_end
+        return tuple(self.vocabulary[s] for s in self.merged(symbols) if s in self.vocabulary)
+
     def merged(self, symbols: list[str]) -> list[str]:
         """Apply merges, best rank first and leftmost first among equals.
 
@@ -101,7 +134,10 @@ class WordTokenizer(dict):
         text = unicodedata.normalize("NFC", text)
         # Each character is lower-cased alone, so a sigma never takes its final form.
         text = text.replace("Σ", "σ").lower()
-        return list(map(self.__getitem__, self.words(text)))
+        try:
+            return list(map(self.__getitem__, self.words(text)))
+        except _NewerCharacter:
+            return list(map(self.word_ids, self.older_words(text.translate(_CAPITALS))))
 
 
 @lru_cache(1)

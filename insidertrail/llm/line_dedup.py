@@ -1,8 +1,9 @@
 """Drop lines that repeat across documents, with levelled sorted runs of line hashes.
 
 A store keeps, for every long line seen, how many documents hold it and which
-is the last.  Each batch of documents adds one run sorted by hash; when a
-level has enough runs, they are merged into one run of the next level.
+is the last.  A batch of documents is joined with the stored runs: lines that
+none of them holds form a new run, the others are noted beside it as known.
+When a level has enough runs, they are merged into one run of the next level.
 """
 
 from __future__ import annotations
@@ -15,48 +16,76 @@ from insidertrail.llm.texts import stored
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SPACE = " \t\n\x0b\x0c\r"
 _HASHES = ["high", "low"]
-
-
-def _merged(runs: DataFrame) -> DataFrame:
-    return runs.groupBy(*_HASHES).agg(F.sum("documents").alias("documents"), F.max("last_id").alias("last_id"))
+_LINE = [*_HASHES, "documents", "last_id"]
 
 
 class LineRuns:
-    """The runs of one store; `path` must be a folder that all executors share."""
+    """The runs of one store; `path` must be a folder that all executors share.
 
-    def __init__(self, spark: SparkSession, path: str, fanout: int = 4):
+    Of the rows of a line, the one in the run of its first batch is new and all
+    others are known, so new lines are never counted again: runs are merged
+    by sorting alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fanout: int = 3):
         self.spark, self.path, self.fanout = spark, path, fanout
         self.levels: list[list[str]] = [[]]
         self.written = 0
 
-    def _write(self, run: DataFrame, level: int) -> None:
-        path = f"{self.path}/level={level}/run={self.written}"
-        run.repartitionByRange(*_HASHES).sortWithinPartitions(*_HASHES).write.parquet(path)
-        self.schema = run.schema
+    def _write(self, lines: DataFrame, level: int) -> None:
+        path = f"{self.path}/run={self.written}"
+        lines.sortWithinPartitions("known", *_HASHES).write.partitionBy("known").parquet(path)
         self.written += 1
         self.levels[level].append(path)
 
+    def _read(self, runs: list[str]) -> DataFrame:
+        schema = "high long, low long, documents long, last_id long, run int, known boolean"
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*runs)
+
+    def _lines(self) -> DataFrame:
+        return self._read([run for runs in self.levels for run in runs])
+
     def add(self, lines: DataFrame) -> None:
         """Add the lines of a batch (high, low, doc_id), each once per document."""
-        self._write(lines.groupBy(*_HASHES).agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id")), 0)
+        mine = lines.groupBy(*_HASHES).agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id"))
+        earlier = self._lines().where("not known").select(*_HASHES, F.lit(True).alias("earlier"))
+        mine = mine.join(earlier, _HASHES, "left")
+        self._write(mine.select(*_LINE, F.col("earlier").isNotNull().alias("known")), 0)
         for level, runs in enumerate(self.levels):
             if len(runs) >= self.fanout:
                 if level + 1 == len(self.levels):
                     self.levels.append([])
-                self._write(_merged(self.spark.read.schema(self.schema).parquet(*runs)), level + 1)
+                self._write(self._read(runs).select(*_LINE, "known").repartition(*_HASHES), level + 1)
                 runs.clear()
 
     def seen(self) -> DataFrame:
         """All lines of the store: high, low, documents, last_id."""
-        return _merged(self.spark.read.schema(self.schema).parquet(*[run for runs in self.levels for run in runs]))
+        again = self._lines().where("known").groupBy(*_HASHES).agg(F.sum("documents").alias("more"), F.max("last_id").alias("later"))
+        return self._lines().where("not known").join(again, _HASHES, "left").select(
+            *_HASHES,
+            (F.col("documents") + F.coalesce("more", F.lit(0))).alias("documents"),
+            F.greatest("last_id", "later").alias("last_id"),
+        )
+
+
+def _lower(text: Column) -> Column:
+    """A-Z lower-cased; plain ASCII takes the faster way."""
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, _UPPER, _UPPER.lower())
+    )
 
 
-def _line_hashes(line: Column, least: int) -> Column:
-    """A 128-bit hash of a line without its outer white space, A-Z lower-cased; null if it is short."""
-    key = F.translate(F.trim(line, F.lit(_SPACE)), _UPPER, _UPPER.lower())
-    return F.when(
-        F.char_length(key) >= least, F.struct(F.xxhash64(key).alias("high"), F.xxhash64(F.lit(1), key).alias("low"))
-    )
+def _line_hashes(text: Column, least: int) -> Column:
+    """For each line, a 128-bit hash of it without its outer white space, A-Z lower-cased; null if it is short.
+
+    Each step goes over all lines before the next one, as Spark would repeat a
+    step for every mention of it within one function.
+    """
+    keys = F.transform(F.split(_lower(text), "\n", -1), lambda line: F.trim(line, F.lit(_SPACE)))
+    hashes = lambda key: F.struct(F.xxhash64(key).alias("high"), F.xxhash64(F.lit(1), key).alias("low"))
+    return F.transform(keys, lambda key: F.when(F.char_length(key) >= least, hashes(key)))
 
 
 def _without(lines: Column, dropped: Column) -> Column:
@@ -74,7 +103,7 @@ def without_repeated_lines(
     path: str,
     least_chars: int = 20,
     least_documents: int = 3,
-    batches: int = 2,
+    batches: int = 4,
     id_col: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -97,9 +126,9 @@ def without_repeated_lines(
     keys = docs.where("doc_id is not null").select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
-        F.transform(split, lambda line: _line_hashes(line, least_chars)).alias("keys"),
+        _line_hashes(F.col("text"), least_chars).alias("keys"),
     )
-    keys = stored(keys.where(F.exists("keys", lambda k: k.isNotNull())).distinct(), "line-keys")
+    keys = stored(keys.distinct(), "line-keys")
     runs = LineRuns(docs.sparkSession, path)
     for batch in range(batches):
         mine = keys.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch)

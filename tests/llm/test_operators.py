@@ -10,9 +10,11 @@ import math
 import os
 import random
 import re
+import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from insidertrail.llm import (
@@ -78,6 +80,17 @@ def test_tokens_match_the_tokenizers_library(docs, rows):
         assert got[i] == (ids, library.decode(ids, skip_special_tokens=False))
 
 
+def test_every_letter_and_number_splits_like_the_tokenizers_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(jobs.vocabulary_path(), encoding="utf-8") as file:
+        definition = file.read()
+    library, own = tokenizers.Tokenizer.from_str(definition), bpe.WordTokenizer(definition)
+    letters = regex.findall(r"[\p{L}\p{N}\p{M}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
+    texts = [f"a{c}b 1{c}2 !{c}!" for c in letters[::3] + [c for c in letters if unicodedata.category(c) == "Cn"]]
+    found = library.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, e in zip(texts, found, strict=True) if [i for word in own.ids(t) for i in word] != e.ids] == []
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 300])
 def test_benchmark_passages(spark, docs, rows, part_bytes):
     items = [(1, " ".join(rows[7][1].split()[5:30])), (2, "Two"), (3, None), (None, "one"), (4, "never there")]
@@ -148,6 +161,18 @@ def test_repeated_lines(spark, docs, rows):
     assert found(got, "doc_id", "text") == expected
 
 
+def test_runs_of_lines_are_merged_without_losing_counts(spark):
+    rng = random.Random(8)
+    runs, holders = line_dedup.LineRuns(spark, fresh_dir(spark, "runs"), fanout=2), defaultdict(list)
+    for batch in range(5):
+        lines = [(line, -line, 10 * batch + doc) for doc in range(4) for line in rng.sample(range(30), 6)]
+        runs.add(spark.createDataFrame(lines, "high long, low long, doc_id long"))
+        for line, _, doc in lines:
+            holders[line].append(doc)
+    assert [len(level) for level in runs.levels] == [1, 0, 1]
+    assert found(runs.seen(), "*") == {(line, -line, len(docs), max(docs)) for line, docs in holders.items()}
+
+
 def test_a_row_stored_twice_is_one_document(spark):
     line = "A line that two documents share."
     docs = spark.createDataFrame([(1, line), (1, line), (2, line)], "doc_id long, text string")
