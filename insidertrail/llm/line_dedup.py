@@ -41,7 +41,7 @@ class LineRuns:
     def _read(self, runs: list[str]) -> DataFrame:
         schema = "high long, low long, documents long, last_id long, run int, known boolean"
         if not runs:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("line")).select("line.*")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*runs)
 
     def _lines(self) -> DataFrame:
