@@ -2,9 +2,13 @@
 
 Index segments are read as a file stream from their landing folder; each
 micro-batch re-ingests every filed date it touches, using all segments of
-that date landed so far, and replaces those dates' partitions.  There is no
+that date streamed so far, and replaces those dates' partitions.  There is no
 lateness limit: a segment landing days later simply re-ingests its date.
 
+The stream keeps its segments by filed date in ``segments`` of the checkpoint
+folder, so a micro-batch reads only its own dates, however much has landed.
+A new checkpoint starts a new store.
+
 Progress lives in the checkpoint.  A micro-batch is idempotent — it replaces
 its dates' partitions of the lake, the quarantine and the status table, and
 empties them where a late segment makes a date fail — so a restart from the
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from insidertrail import schemas
 from insidertrail.plans import workspace
@@ -23,11 +28,29 @@ from insidertrail.plans.ingest import IngestPlan, LandedTables
 from insidertrail.sources import lake as L
 
 
+def keep_segments(batch: DataFrame, batch_id: int, store_path: str) -> None:
+    """Add a micro-batch to the store of segments; a repeated batch replaces itself."""
+    (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .repartition("filed_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("filed_date", "batch_id")
+        .parquet(store_path)
+    )
+
+
+def kept_segments(spark: SparkSession, store_path: str, dates: list) -> DataFrame:
+    """All stored segments of these filed dates; other dates' folders are not read."""
+    stored = spark.read.schema(StructType([*schemas.INDEX_SEGMENTS, StructField("batch_id", LongType())])).parquet(store_path)
+    return stored.filter(F.col("filed_date").isin(dates)).select(*schemas.INDEX_SEGMENTS.names)
+
+
 def ingest_batch(
     spark: SparkSession,
     batch: DataFrame,
     batch_id: int,
-    segments_path: str,
+    store_path: str,
     listings: DataFrame,
     documents: DataFrame,
     lake_path: str,
@@ -37,9 +60,8 @@ def ingest_batch(
     dates = sorted({r.filed_date for r in batch.select("filed_date").distinct().collect()})
     if not dates:
         return
-    segments = spark.read.schema(schemas.INDEX_SEGMENTS).parquet(segments_path).filter(
-        F.col("filed_date").isin(dates)
-    )
+    keep_segments(batch, batch_id, store_path)
+    segments = kept_segments(spark, store_path, dates)
     written_at = batch.agg(F.max("fetched_at")).first()[0]
     landed = LandedTables(segments, listings, documents).only(dates)
     plan = IngestPlan.build(landed).staged(spark, workspace.fresh_dir(spark, f"stream-batch-{batch_id}"))
@@ -78,7 +100,7 @@ def incremental_ingest(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(
-            spark, batch, batch_id, segments_path, listings, documents,
+            spark, batch, batch_id, f"{checkpoint_path.rstrip('/')}/segments", listings, documents,
             lake_path, status_path, quarantine_path,
         )
 

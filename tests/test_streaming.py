@@ -2,11 +2,12 @@
 checkpoint, a late segment re-ingesting its date, equality with batch."""
 
 import datetime as dt
+from pathlib import Path
 
 from insidertrail import schemas
 from insidertrail.plans.ingest import LandedTables, ingest_filings
 from insidertrail.sources import lake as L
-from insidertrail.streaming.incremental import incremental_ingest, read_stream_status
+from insidertrail.streaming.incremental import incremental_ingest, keep_segments, kept_segments, read_stream_status
 from landed import FETCHED, frames, index_body, listing_body, ownership_xml, transaction
 
 MON, TUE = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
@@ -70,3 +71,14 @@ def test_late_failure_withdraws_the_date(spark, scratch):
         )
     assert {r.filed_date for r in L.read_lake(spark, lake_path).collect()} == {TUE}
     assert [r.filed_date for r in read_stream_status(spark, status_path).collect()] == [TUE]
+
+
+def test_a_batch_reads_only_its_dates_and_may_be_repeated(spark, scratch):
+    rows = [(day, n, 200, FETCHED, index_body([])) for n, day in enumerate([MON, MON, TUE])]
+    first, late = (spark.createDataFrame(part, schemas.INDEX_SEGMENTS) for part in (rows[1:], rows[:1]))
+    store = f"{scratch}/segments"
+    for batch_id, batch in [(0, first), (0, first), (1, late)]:
+        keep_segments(batch, batch_id, store)
+    # Tuesday gets a made-up broken file, which nothing that reads Monday alone may open.
+    (Path(store) / "filed_date=2026-03-03" / "batch_id=0" / "broken.parquet").write_text("no Parquet")
+    assert sorted(kept_segments(spark, store, [MON]).collect()) == sorted(rows[:2])
