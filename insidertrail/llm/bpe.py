@@ -80,7 +80,8 @@ class WordTokenizer(dict):
         self.limit = limit
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if self.newer(word):
+        # The characters looked for begin at U+0558, so most words need no search.
+        if max(word) >= "\u0558" and self.newer(word):
             raise _NewerCharacter
         ids = self.word_ids(word)
         if len(word) <= LONGEST_KEPT:
