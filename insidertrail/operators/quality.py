@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insidertrail.operators.models import implausible
@@ -133,25 +133,52 @@ CHECK_NAMES = [f"not_null:{m}.{c}" for m, cols in NOT_NULL for c in cols] + [
 ]
 
 
-def quality_report(staged: DataFrame, flows: DataFrame, txns: DataFrame, levels: DataFrame) -> DataFrame:
-    """Fifteen rows (check_name, violations, passed), in a fixed order."""
-    nn = check_not_null(staged, flows, txns, levels).select(
-        F.concat(F.lit("not_null:"), "model", F.lit("."), "column_name").alias("check_name"), "violations"
-    )
+def counts_while_writing(model: str) -> list[Column]:
+    """The checks of a model that are plain counts of its rows, named for the
+    check, to be observed while the model is written."""
+    counts = {f"not_null:{model}.{c}": F.col(c).isNull() for m, cols in NOT_NULL if m == model for c in cols}
+    if model == "staging":
+        code = F.col("acquired_disposed")
+        counts["accepted_values:staging.acquired_disposed"] = code.isNotNull() & ~code.isin(*ACCEPTED_ACQUIRED_DISPOSED)
+    if model == "owner_transactions":
+        counts["no_implausible:owner_transactions"] = implausible()
+    return [F.count_if(bad).alias(name) for name, bad in counts.items()]
+
+
+def quality_report(
+    staged: DataFrame, flows: DataFrame, txns: DataFrame, levels: DataFrame, counts: dict[str, int] | None = None
+) -> DataFrame:
+    """Fifteen rows (check_name, violations, passed), in a fixed order.
+
+    ``counts`` holds what ``counts_while_writing`` found for each check; those
+    checks then read nothing.  Only bad codes are read again, to count each once.
+    """
+    counts = dict(counts or {})
+    if counts.get("accepted_values:staging.acquired_disposed"):
+        del counts["accepted_values:staging.acquired_disposed"]
 
     def counted(name, df):
         return df.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
             F.lit(name).alias("check_name"), "violations"
         )
 
-    others = [
-        counted("unique:index_levels.date", check_unique(levels)),
-        counted("accepted_values:staging.acquired_disposed", check_accepted_values(staged)),
-        counted("supersession:staging", check_supersession(staged)),
-        counted("first_buy:owner_transactions", check_first_buy(txns)),
-        counted("no_implausible:owner_transactions", check_no_implausible(txns)),
-    ]
-    report = reduce(DataFrame.unionByName, [nn, *others])
+    checks = {
+        "unique:index_levels.date": lambda: check_unique(levels),
+        "accepted_values:staging.acquired_disposed": lambda: check_accepted_values(staged),
+        "supersession:staging": lambda: check_supersession(staged),
+        "first_buy:owner_transactions": lambda: check_first_buy(txns),
+        "no_implausible:owner_transactions": lambda: check_no_implausible(txns),
+    }
+    parts = [counted(name, check()) for name, check in checks.items() if name not in counts]
+    if counts:
+        parts.append(staged.sparkSession.createDataFrame(list(counts.items()), "check_name string, violations long"))
+    if any(name.startswith("not_null:") and name not in counts for name in CHECK_NAMES):
+        parts.append(
+            check_not_null(staged, flows, txns, levels)
+            .select(F.concat(F.lit("not_null:"), "model", F.lit("."), "column_name").alias("check_name"), "violations")
+            .filter(~F.col("check_name").isin(*counts))
+        )
+    report = reduce(DataFrame.unionByName, parts)
     order = F.array_position(F.array(*[F.lit(n) for n in CHECK_NAMES]), F.col("check_name"))
     return report.select(
         "check_name", "violations", (F.col("violations") == 0).alias("passed")

@@ -155,17 +155,16 @@ def owner_role_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- checks ----------------------------------------------------------------
 
 
-def _stored_models(spark: SparkSession, tables_dir: str):
+def _stored_models(spark: SparkSession, tables_dir: str) -> publish.Models:
     """Staging, both marts and the index series of one rebuild, as stored: the
     checks look at what was written, and each model is computed once."""
-    staged, flows, txns, levels = publish.build_marts(
+    return publish.build_marts(
         spark, tables.lake_transactions(spark, tables_dir), tables.market_downloads(spark, tables_dir)
     )
-    return staged, flows, txns, levels.select("date", "close")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_not_null(*_stored_models(spark, tables_dir))
+    return quality.check_not_null(*_stored_models(spark, tables_dir)[:4])
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:

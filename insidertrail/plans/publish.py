@@ -3,8 +3,9 @@ the market-index series, run all fifteen checks, and publish only if every
 check passes.
 
 Staging is written once to the run's folder and both marts are built from
-that stored copy (each mart would otherwise re-run resolution); the checks
-read the stored marts.  A failing check publishes nothing.
+that stored copy (each mart would otherwise re-run resolution).  Checks that
+only count rows do so while the models are written; the others read the stored
+models.  A failing check publishes nothing.
 
 A publication is a release: its datasets are written to a folder of their own,
 and one record in the list of releases then makes them current together.
@@ -15,8 +16,9 @@ on the way.
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,23 +31,32 @@ RELEASES = T.StructType([T.StructField("release", T.LongType()), T.StructField("
 PUBLISHED = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+class Models(NamedTuple):
+    """The stored models of one rebuild, and what the checks counted while they were written."""
 
+    staged: DataFrame
+    flows: DataFrame
+    txns: DataFrame
+    levels: DataFrame
+    counts: dict[str, int]
 
-def build_marts(spark: SparkSession, lake: DataFrame, downloads: DataFrame, min_rows: int = market.MIN_ROWS):
-    """Stored staging, marts and index series of one rebuild."""
+
+def build_marts(spark: SparkSession, lake: DataFrame, downloads: DataFrame, min_rows: int = market.MIN_ROWS) -> Models:
+    """Store staging, the marts and the index series of one rebuild."""
     run = workspace.fresh_dir(spark, "rebuild")
-    staged = _store(spark, models.staging(lake), f"{run}/staging")
-    flows = _store(spark, models.insider_flows(staged), f"{run}/insider_flows")
-    txns = _store(spark, models.owner_transactions(staged), f"{run}/owner_transactions")
-    levels = _store(
-        spark,
-        models.index_daily_returns(market.latest_accepted_levels(downloads, min_rows)),
-        f"{run}/index_levels",
-    )
-    return staged, flows, txns, levels
+    counts: dict[str, int] = {}
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        seen = Observation(name)
+        df.observe(seen, *quality.counts_while_writing(name)).write.mode("errorifexists").parquet(f"{run}/{name}")
+        counts.update(seen.get)
+        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+
+    staged = store(models.staging(lake), "staging")
+    flows = store(models.insider_flows(staged), "insider_flows")
+    txns = store(models.owner_transactions(staged), "owner_transactions")
+    levels = store(models.index_daily_returns(market.latest_accepted_levels(downloads, min_rows)), "index_levels")
+    return Models(staged, flows, txns, levels, counts)
 
 
 def publish_marts(
@@ -57,13 +68,13 @@ def publish_marts(
 ) -> DataFrame:
     """(dataset, rows) for the three published datasets, or no rows when a
     check failed (then nothing is published or replaced)."""
-    staged, flows, txns, levels = build_marts(spark, lake, downloads, min_rows)
-    report = quality.quality_report(staged, flows, txns, levels.select("date", "close")).collect()
+    built = build_marts(spark, lake, downloads, min_rows)
+    report = quality.quality_report(*built).collect()
     if not all(r.passed for r in report):
         return spark.createDataFrame([], PUBLISHED)
     root = publish_root.rstrip("/")
     folder = f"{root}/{uuid.uuid4().hex}"
-    frames = dict(zip(DATASETS, (flows, txns, levels), strict=True))
+    frames = dict(zip(DATASETS, (built.flows, built.txns, built.levels), strict=True))
     for name, df in frames.items():
         df.write.parquet(f"{folder}/{name}")
     last = releases(spark, publish_root).agg(F.max("release")).first()[0] or 0

@@ -1,20 +1,23 @@
 """The raw lake and its status log.
 
-The lake is Parquet partitioned by ``filed_date`` (``filed_date=YYYY-MM-DD``
-folders).  Writing replaces exactly the given dates: dynamic partition
-overwrite for dates with rows, and an empty typed write into a date's own
-folder for dates without rows (dynamic overwrite of nothing would leave the
-old rows in place).  Reruns are idempotent.
+A dated table (the lake, its quarantine) replaces whole filed dates at once.
+Each write goes to a batch folder of its own, ``batch=<id>/filed_date=<date>``,
+and one record in ``commits`` then makes it the current one for its dates.
+Readers see the old dates until that record is there, also if a write stops on
+the way, and a reader that has already begun keeps its files.  Dates without
+rows become empty, typed partitions.  Reruns are idempotent.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from insidertrail import schemas
 
@@ -25,16 +28,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def partition_path(lake_path: str, day: dt.date) -> str:
-    return f"{lake_path.rstrip('/')}/filed_date={day.isoformat()}"
+# Which batch holds a filed date; the greatest commit is current.
+COMMITS = T.StructType(
+    [T.StructField("commit", T.LongType()), T.StructField("batch", T.StringType()), T.StructField("filed_date", T.DateType())]
+)
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame:
+    folder = f"{path.rstrip('/')}/commits"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], COMMITS)
+    return spark.read.schema(COMMITS).parquet(folder)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a dated table; one not yet written reads as empty.
+
+    The batch of each date is looked up first (one row for each calendar date),
+    so only current partitions are listed, and filters on ``filed_date`` prune them.
+    """
+    root = path.rstrip("/")
+    current = _commits(spark, root).groupBy("filed_date").agg(F.max_by("batch", F.struct("commit", "batch")).alias("batch"))
+    folders = [f"{root}/batch={r.batch}/filed_date={r.filed_date}" for r in current.collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema, T.StructField("batch", T.StringType())])
+    return spark.read.schema(stored).option("basePath", root).parquet(*folders).select(*schema.names)
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Every row of the lake with its 22 columns; ``filed_date`` comes from
-    the partition folder.  A lake not yet written reads as empty."""
-    if not path_exists(spark, lake_path):
-        return spark.createDataFrame([], schemas.LAKE)
-    return spark.read.schema(schemas.LAKE).option("basePath", lake_path).parquet(lake_path)
+    """Every current row of the lake with its 22 columns."""
+    return read_partitions(spark, lake_path, schemas.LAKE)
 
 
 def _as_dates(dates: Iterable) -> list[dt.date]:
@@ -44,13 +68,14 @@ def _as_dates(dates: Iterable) -> list[dt.date]:
     return sorted(set(out))
 
 
-def replace_partitions(rows: DataFrame, path: str, dates: Iterable, schema) -> list[dt.date]:
+def replace_partitions(rows: DataFrame, path: str, dates: Iterable, schema: T.StructType) -> list[dt.date]:
     """Replace the ``filed_date`` partitions of ``dates`` under ``path`` with
     ``rows`` (rows of other dates are ignored), leaving every other date
     untouched; dates without rows become empty, typed partitions.  Returns
     the dates written empty.
 
-    ``rebalance`` on the partition column lets adaptive execution split a
+    ``rows`` is computed once.  All dates change together, with the commit at the
+    end.  ``rebalance`` on the partition column lets adaptive execution split a
     date holding a large share of the rows over several writers and merge
     small dates, so file sizes stay even without a hand-tuned repartition.
     """
@@ -58,20 +83,16 @@ def replace_partitions(rows: DataFrame, path: str, dates: Iterable, schema) -> l
     days = _as_dates(dates)
     if not days:
         return []
-    data = rows.select(*[f.name for f in schema.fields]).filter(F.col("filed_date").isin(days))
-    # Which dates get rows is a small aggregate (only the partition column is
-    # read); the remaining dates are replaced by empty partitions.
-    with_rows = {r.filed_date for r in data.select("filed_date").distinct().collect()}
-    if with_rows:
-        (
-            data.hint("rebalance", "filed_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("filed_date")
-            .parquet(path)
-        )
-    empty = [d for d in days if d not in with_rows]
-    _write_empty(spark, path, empty, schema)
+    root, batch = path.rstrip("/"), uuid.uuid4().hex
+    folder = f"{root}/batch={batch}"
+    data = rows.select(*schema.names).filter(F.col("filed_date").isin(days))
+    data.hint("rebalance", "filed_date").write.partitionBy("filed_date").parquet(folder)
+    written = spark.read.schema(schema).parquet(folder).select("filed_date").distinct().collect()
+    empty = sorted(set(days) - {r.filed_date for r in written})
+    _write_empty(spark, folder, empty, schema)
+    last = _commits(spark, root).agg(F.max("commit")).first()[0] or 0
+    commit = spark.createDataFrame([(last + 1, batch, day) for day in days], COMMITS)
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return empty
 
 
@@ -81,12 +102,13 @@ def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[d
     return replace_partitions(rows, lake_path, dates, schemas.LAKE)
 
 
-def withdraw_partitions(spark: SparkSession, path: str, dates: Iterable, schema) -> None:
+def withdraw_partitions(spark: SparkSession, path: str, dates: Iterable, schema: T.StructType) -> None:
     """Empty those of the dates' partitions that exist."""
-    _write_empty(spark, path, [d for d in _as_dates(dates) if path_exists(spark, partition_path(path, d))], schema)
+    known = _commits(spark, path).filter(F.col("filed_date").isin(_as_dates(dates))).select("filed_date").distinct()
+    replace_partitions(spark.createDataFrame([], schema), path, [r.filed_date for r in known.collect()], schema)
 
 
-def _write_empty(spark: SparkSession, path: str, days: list, schema, concurrency: int = 8) -> None:
+def _write_empty(spark: SparkSession, folder: str, days: list, schema: T.StructType, concurrency: int = 8) -> None:
     """Each empty partition is a tiny write job of its own, so they are
     submitted concurrently."""
     if not days:
@@ -94,7 +116,7 @@ def _write_empty(spark: SparkSession, path: str, days: list, schema, concurrency
     no_rows = spark.createDataFrame([], schema).drop("filed_date")
 
     def write(day: dt.date) -> None:
-        no_rows.write.mode("overwrite").parquet(partition_path(path, day))
+        no_rows.write.parquet(f"{folder}/filed_date={day}")
 
     with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(days)))) as pool:
         list(pool.map(write, days))
@@ -104,6 +126,9 @@ def _write_empty(spark: SparkSession, path: str, days: list, schema, concurrency
 
 
 def read_status(spark: SparkSession, status_path: str) -> DataFrame:
+    """The status log: appended records, or the dated table that the streaming load keeps."""
+    if path_exists(spark, f"{status_path.rstrip('/')}/commits"):
+        return read_partitions(spark, status_path, schemas.PARTITION_STATUS)
     if not path_exists(spark, status_path):
         return spark.createDataFrame([], schemas.PARTITION_STATUS)
     return spark.read.schema(schemas.PARTITION_STATUS).parquet(status_path)
@@ -230,13 +255,9 @@ def partition_calendar(spark: SparkSession, start, end) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine of skipped entries, with its fixed schema."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schemas.QUARANTINE)
-    return spark.read.schema(schemas.QUARANTINE).option("basePath", path).parquet(path)
+    return read_partitions(spark, path, schemas.QUARANTINE)
 
 
 def read_derivatives(spark: SparkSession, path: str) -> DataFrame:
     """The table of derivative lines, with its fixed schema."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schemas.DERIVATIVES)
-    return spark.read.schema(schemas.DERIVATIVES).option("basePath", path).parquet(path)
+    return read_partitions(spark, path, schemas.DERIVATIVES)

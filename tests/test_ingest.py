@@ -106,7 +106,7 @@ def test_comma_number_skips_filing(spark, scratch):
     assert res.written == [DAY]
     st = res.status.first()
     assert (st.rows, st.unparseable_filings, st.skip_rate) == (0, 1, 1.0)
-    assert spark.read.parquet(f"{scratch}/q").first().reason == "unparseable document"
+    assert L.read_quarantine(spark, f"{scratch}/q").first().reason == "unparseable document"
 
 
 @pytest.mark.parametrize("kind", ["listing_not_json", "document_403"])

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from insidertrail import schemas
 from insidertrail.sources import lake as L
 from rows import D, lake, lake_row
@@ -23,6 +25,45 @@ def test_write_replaces_only_given_dates(spark, scratch):
     assert [r.shares for r in L.read_lake(spark, path).collect()] == [7.0]
 
 
+def test_a_write_that_stops_leaves_the_old_dates(spark, scratch, monkeypatch):
+    path, days = f"{scratch}/lake", [D(2026, 3, 2), D(2026, 3, 3)]
+    L.write_partitions(lake(spark, [lake_row(filed_date=day) for day in days]), path, days)
+    begun = L.read_lake(spark, path)
+
+    def stop(*_):
+        raise OSError("made-up failure of the storage")
+
+    new = lake(spark, [lake_row(filed_date=days[0], shares=7.0)])
+    with monkeypatch.context() as patched:
+        patched.setattr(L, "_write_empty", stop)
+        with pytest.raises(OSError):
+            L.write_partitions(new, path, days)
+    assert [r.shares for r in L.read_lake(spark, path).collect()] == [100.0, 100.0]
+    assert L.write_partitions(new, path, days) == [days[1]]
+    assert [r.shares for r in L.read_lake(spark, path).collect()] == [7.0]
+    assert begun.count() == 2
+
+
+def test_rows_are_computed_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            seen.add(part.num_rows)
+            yield part
+
+    rows = lake(spark, [lake_row(transaction_seq=i) for i in range(3)]).mapInArrow(count, schemas.LAKE)
+    L.write_partitions(rows, f"{scratch}/lake", [D(2026, 3, 4)])
+    assert seen.value == 3
+
+
+def test_withdrawn_dates_are_empty(spark, scratch):
+    path = f"{scratch}/lake"
+    L.write_partitions(lake(spark, [lake_row()]), path, [D(2026, 3, 4)])
+    L.withdraw_partitions(spark, path, [D(2026, 3, 4), D(2026, 3, 5)], schemas.LAKE)
+    assert L.read_lake(spark, path).count() == 0
+
+
 def _status(spark, rows):
     return spark.createDataFrame(rows, schemas.PARTITION_STATUS)
 

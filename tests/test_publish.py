@@ -9,11 +9,12 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from insidertrail import schemas
 from insidertrail.operators import models
+from insidertrail.operators.quality import quality_report
 from insidertrail.plans.backfill import backfill_missing
 from insidertrail.plans.daily import daily_run
 from insidertrail.plans.ingest import LandedTables
 from insidertrail.plans.pages import entity_pages
-from insidertrail.plans.publish import publish_marts, published_view, releases
+from insidertrail.plans.publish import build_marts, publish_marts, published_view, releases
 from insidertrail.sources import lake as L
 from landed import FETCHED, frames, index_body, listing_body, ownership_xml, transaction
 from rows import D, lake, lake_row
@@ -53,6 +54,20 @@ def test_failed_write_leaves_the_old_release(spark, scratch, monkeypatch):
     assert published_view(spark, root, "owner_transactions", schema).count() == 1
 
 
+@pytest.mark.parametrize("rows", [
+    [],
+    [lake_row()],
+    # Made-up faults: two unknown codes (one twice) and a missing accession number and date.
+    [lake_row(), *[lake_row(transaction_seq=i + 1, acquired_disposed=code) for i, code in enumerate("XXY")],
+     lake_row(transaction_seq=5, accession_number=None, transaction_date=None)],
+])
+def test_counts_taken_while_writing_equal_the_checks(spark, rows):
+    built = build_marts(spark, lake(spark, rows), _downloads(spark), min_rows=2)
+    report = quality_report(*built).collect()
+    assert len(built.counts) == 12 and len(report) == 15
+    assert report == quality_report(*built[:4]).collect()
+
+
 def _landed(spark, days, **line):
     segs, lst, docs = [], [], []
     for i, day in enumerate(days):
