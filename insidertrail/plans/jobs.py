@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insidertrail.operators import analytics as A
-from insidertrail.operators import history, ingest, market, models, quality
+from insidertrail.operators import compliance, history, ingest, market, models, quality
 from insidertrail.plans import backfill, pages, publish, workspace
 from insidertrail.plans.ingest import IngestPlan, LandedTables
 from insidertrail.plans.ingest import ingest_derivatives as run_derivatives
@@ -152,6 +152,17 @@ def owner_role_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insiders who reported trades after the deadline; the market index tells the business days."""
+    return compliance.late_reports(tables.lake_transactions(spark, tables_dir), index_levels(spark, tables_dir))
+
+
+def short_swing_profits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profits that issuers may reclaim; the matched trades are written as a table first."""
+    lines = ModelGraph.from_tables(spark, tables_dir).lines
+    return compliance.short_swing_profits(workspace.stored(compliance.match_short_swings(lines), "short_swing_matches"))
+
+
 # --- checks ----------------------------------------------------------------
 
 
