@@ -104,7 +104,10 @@ def write_partitions(rows: DataFrame, lake_path: str, dates: Iterable) -> list[d
 
 def withdraw_partitions(spark: SparkSession, path: str, dates: Iterable, schema: T.StructType) -> None:
     """Empty those of the dates' partitions that exist."""
-    known = _commits(spark, path).filter(F.col("filed_date").isin(_as_dates(dates))).select("filed_date").distinct()
+    days = _as_dates(dates)
+    if not days:
+        return
+    known = _commits(spark, path).filter(F.col("filed_date").isin(days)).select("filed_date").distinct()
     replace_partitions(spark.createDataFrame([], schema), path, [r.filed_date for r in known.collect()], schema)
 
 
