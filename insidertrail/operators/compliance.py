@@ -7,6 +7,8 @@ issuer, which may reclaim it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -71,31 +73,80 @@ def late_reports(lake: DataFrame, business_days: DataFrame) -> DataFrame:
 
 # --- short-swing profits -------------------------------------------------------
 
-MATCHES = (
-    "owner_cik long, issuer_cik long, bought_on date, purchase_price double, sold_on date, sale_price double, shares double"
-)
+MATCHES = "owner_cik long, issuer_cik long, bought int, purchase_price double, sold int, sale_price double, shares double"
+
+
+def _starts(trades: pd.DataFrame) -> np.ndarray:
+    """Which trades, sorted by pair and day, no earlier one can match: those of a new
+    pair, or six months after the one before."""
+    owner, issuer, day, until = (trades[c].to_numpy() for c in ("owner_cik", "issuer_cik", "day", "until"))
+    return np.r_[True, (owner[1:] != owner[:-1]) | (issuer[1:] != issuer[:-1]) | (day[1:] >= until[:-1])]
 
 
 def _match(trades: pd.DataFrame) -> pd.DataFrame:
-    """Match the trades of one insider and issuer, lowest purchase with highest sale."""
-    buys = trades[trades.transaction_code == "P"].sort_values(["price_per_share", "day"])
-    sales = trades[trades.transaction_code == "S"].sort_values(["price_per_share", "day"], ascending=[False, True])
-    price, day, until, left = (sales[c].to_numpy(copy=True) for c in ("price_per_share", "day", "until", "shares"))
+    """Match the trades of each insider and issuer, lowest purchase with highest sale.
+
+    Sales lie by pair and day, the dearest first, and `top` has the price of each
+    day's next one.  The sales near a purchase are a range of such days, so its next
+    match is the first highest `top` there, however many trades a day has.
+    """
+    spell = _starts(trades).cumsum() << 32  # keeps the days of different spells apart
+    trades = trades.assign(day_key=spell + trades.day.to_numpy(), until_key=spell + trades.until.to_numpy())
+    buys = trades[trades.is_purchase].sort_values(["price_per_share", "day"])
+    sales = trades[~trades.is_purchase].sort_values(["day_key", "price_per_share"], ascending=[True, False])
+    days, at = np.unique(sales.day_key.to_numpy(), return_index=True)
+    first = np.searchsorted(sales.until_key.to_numpy()[at], buys.day_key.to_numpy(), "right")
+    last = np.searchsorted(days, buys.until_key.to_numpy(), "left")
+    top = sales.price_per_share.to_numpy()[at]
+    ends, at = [*at[1:].tolist(), len(sales)], at.tolist()
+    prices, left = sales.price_per_share.tolist(), sales.shares.tolist()
+    paid, bought = buys.price_per_share.tolist(), buys.shares.tolist()
     found = []
-    for buy in buys.itertuples():
-        wanted = buy.shares
-        near = np.where(day >= buy.day, day < buy.until, buy.day < until)
-        for i in np.flatnonzero(near & (price > buy.price_per_share) & (left > 0)):
-            taken = min(wanted, left[i])
-            found.append((buy.transaction_date, buy.price_per_share, sales.transaction_date.iat[i], price[i], taken))
-            left[i] -= taken
-            wanted -= taken
-            if wanted <= 0:
+    for buy in np.flatnonzero(first < last).tolist():
+        start, wanted = int(first[buy]), bought[buy]
+        near = top[start : last[buy]]
+        while wanted > 0:
+            day = start + int(near.argmax())
+            if not top[day] > paid[buy]:
                 break
-    matches = pd.DataFrame(found, columns=["bought_on", "purchase_price", "sold_on", "sale_price", "shares"])
-    matches.insert(0, "owner_cik", trades.owner_cik.iat[0])
-    matches.insert(1, "issuer_cik", trades.issuer_cik.iat[0])
-    return matches
+            sale = at[day]
+            taken = min(wanted, left[sale])
+            found.append((buy, sale, taken))
+            left[sale] -= taken
+            wanted -= taken
+            if left[sale] <= 0:
+                at[day] += 1
+                top[day] = prices[sale + 1] if sale + 1 < ends[day] else -np.inf
+    buy, sale, shares = zip(*found) if found else ((), (), ())
+    buys, sales = buys.iloc[list(buy)], sales.iloc[list(sale)]
+    return pd.DataFrame({
+        "owner_cik": buys.owner_cik.to_numpy(),
+        "issuer_cik": buys.issuer_cik.to_numpy(),
+        "bought": buys.day.to_numpy(),
+        "purchase_price": buys.price_per_share.to_numpy(),
+        "sold": sales.day.to_numpy(),
+        "sale_price": sales.price_per_share.to_numpy(),
+        "shares": np.array(shares, "float64"),
+    })
+
+
+def _match_whole_spells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Match trades that come sorted by pair and day, holding back the last spell
+    of a batch until its end has come."""
+    held = []
+    for trades in batches:
+        if trades.empty:
+            continue
+        joined = pd.concat([held[-1].tail(1), trades]) if held else trades
+        start = int(np.flatnonzero(_starts(joined))[-1])
+        if start:
+            cut = start - 1 if held else start
+            yield _match(pd.concat([*held, trades.iloc[:cut]]))
+            held = []
+            trades = trades.iloc[cut:]
+        held.append(trades)
+    if held:
+        yield _match(pd.concat(held))
 
 
 def match_short_swings(lines: DataFrame) -> DataFrame:
@@ -105,8 +156,8 @@ def match_short_swings(lines: DataFrame) -> DataFrame:
     cheapest purchases first (then the earliest), each with the dearest sales left.
 
     Matching is a sequence of choices, so it runs in Python, on little data: trades
-    of one day and price are summed first, and a pair's trades are split wherever six
-    months pass without one, since no match can span such a gap.
+    of one day and price are summed first, and no more is held than a pair's trades
+    without a gap of six months, since no match can span such a gap.
     """
     pair = ["owner_cik", "issuer_cik"]
     trades = (
@@ -114,12 +165,24 @@ def match_short_swings(lines: DataFrame) -> DataFrame:
         .filter((F.col("shares") > 0) & F.col("transaction_date").isNotNull() & _stated())
         .groupBy(*pair, "transaction_code", "transaction_date", "price_per_share")
         .agg(F.sum("shares").alias("shares"))
-        .withColumns({"day": F.unix_date("transaction_date"), "until": F.unix_date(F.add_months("transaction_date", 6))})
+        .select(
+            *pair,
+            (F.col("transaction_code") == "P").alias("is_purchase"),
+            "price_per_share",
+            "shares",
+            F.unix_date("transaction_date").alias("day"),
+            F.unix_date(F.add_months("transaction_date", 6)).alias("until"),
+        )
+    )
+    in_order = trades.repartition(*pair).sortWithinPartitions(*pair, "day")
+    return in_order.mapInPandas(_match_whole_spells, MATCHES).select(
+        *pair,
+        F.date_from_unix_date("bought").alias("bought_on"),
+        "purchase_price",
+        F.date_from_unix_date("sold").alias("sold_on"),
+        "sale_price",
+        "shares",
     )
-    in_order = Window.partitionBy(*pair).orderBy("day")
-    new_spell = F.coalesce(F.col("day") >= F.lag("until").over(in_order), F.lit(False))
-    spells = trades.withColumn("starts", new_spell.cast("int")).withColumn("spell", F.sum("starts").over(in_order))
-    return spells.groupBy(*pair, "spell").applyInPandas(_match, MATCHES)
 
 
 def short_swing_profits(matches: DataFrame) -> DataFrame:

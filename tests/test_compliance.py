@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 from collections import defaultdict
 
 from dateutil.relativedelta import relativedelta
@@ -95,6 +96,39 @@ def test_profits_equal_matching_share_by_share(spark):
     assert {r.owner_cik: (r.matched_shares, r.profit) for r in found} == {o: m for o, m in expected.items() if m[0]}
 
 
+def test_spells_may_span_batches(spark):
+    rng = random.Random(3)
+    rows = [
+        (owner, 1, rng.choice("PS"), D(2020, 1, 1) + dt.timedelta(rng.randrange(1500)), float(rng.randrange(5, 15)), 1.0 * rng.randrange(1, 9))
+        for owner in range(1, 9) for _ in range(20 * owner)
+    ]
+    lines = spark.createDataFrame(
+        rows, "owner_cik long, issuer_cik long, transaction_code string, transaction_date date, price_per_share double, shares double"
+    )
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    whole = sorted(compliance.match_short_swings(lines).collect())
+    try:
+        for few in (1, 7):
+            spark.conf.set(size, few)
+            assert sorted(compliance.match_short_swings(lines).collect()) == whole
+    finally:
+        spark.conf.set(size, usual)
+    assert {r.owner_cik for r in whole} == set(range(1, 9))
+
+
+def test_many_insiders_take_little_time(spark):
+    """A cost for each insider would add up: here a millisecond makes 30 seconds."""
+    lines = spark.range(60_000).selectExpr(
+        "id div 2 + 1 as owner_cik", "1L as issuer_cik", "if(id % 2 = 0, 'P', 'S') as transaction_code",
+        "date'2025-03-03' as transaction_date", "10D + id % 2 as price_per_share", "5D as shares",
+    )
+    began = time.monotonic()
+    found = compliance.short_swing_profits(compliance.match_short_swings(lines))
+    assert found.filter("matched_shares = 5 and profit = 5").count() == 30_000
+    assert time.monotonic() - began < 30
+
+
 def test_six_months_end_with_the_month(spark):
     def matches(sold_on, **more):
         rows = [
