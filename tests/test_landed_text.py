@@ -1,6 +1,7 @@
 """Index rows, listings and lake hashes whose text is unusual; all of it is made up."""
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -36,6 +37,16 @@ def test_index_line(spark, line, expected):
     assert all(r.line_no == 1 and r.date_filed == DAY for r in found)
 
 
+def test_long_index_takes_time_by_its_lines(spark):
+    """Work on the whole text for each of its lines would take minutes here."""
+    body = "Form\n" + ("4   ACME" + TAIL + " " * 80 + "\n") * 40_000
+    segments = spark.createDataFrame([(DAY, 1, 200, FETCHED, body)], schemas.INDEX_SEGMENTS)
+    began = time.monotonic()
+    index = ingest.read_index(segments)
+    assert [tuple(r) for r in ingest.index_outcomes(index).collect()] == [(DAY, "ok", 40_000, 40_000)]
+    assert time.monotonic() - began < 30
+
+
 @pytest.mark.parametrize(
     "body,ok",
     [
