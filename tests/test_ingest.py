@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from insidertrail.operators import ingest as I
 from insidertrail.plans.ingest import FailedDatesError, IngestPlan, LandedTables, ingest_filings
@@ -137,3 +138,20 @@ def test_rerun_replaces_quarantine_of_fixed_date(spark, scratch):
     ingest_filings(spark, _landed_day(spark), *paths)
     assert L.read_quarantine(spark, paths[2]).count() == 0
     assert L.read_lake(spark, paths[0]).count() == 2
+
+
+@pytest.fixture()
+def plain_plans(spark):
+    """Keep small shuffles in parts, so that a test sees how rows are dealt out."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_documents_of_one_file_are_parsed_in_several_tasks(spark, plain_plans):
+    docs = [(DAY, f"/d/{i}", "f.xml", 200, FETCHED, ownership_xml()) for i in range(40)]
+    _, _, documents = frames(spark, [], [], docs)
+    parsed = I.parse_filings(documents.coalesce(1)).select("ok", F.spark_partition_id().alias("task")).collect()
+    assert [r.ok for r in parsed] == [True] * 40
+    assert len({r.task for r in parsed}) > 1
