@@ -155,3 +155,11 @@ def test_documents_of_one_file_are_parsed_in_several_tasks(spark, plain_plans):
     parsed = I.parse_filings(documents.coalesce(1)).select("ok", F.spark_partition_id().alias("task")).collect()
     assert [r.ok for r in parsed] == [True] * 40
     assert len({r.task for r in parsed}) > 1
+
+
+def test_listings_of_one_file_are_parsed_in_several_tasks(spark, plain_plans):
+    rows = [(DAY, f"/d/{i}", 200, FETCHED, listing_body(["a.xml"])) for i in range(40)]
+    _, listings, _ = frames(spark, [], rows, [])
+    found = I.read_listings(listings.coalesce(1)).select("document_name", F.spark_partition_id().alias("task")).collect()
+    assert [r.document_name for r in found] == ["a.xml"] * 40
+    assert len({r.task for r in found}) > 1
