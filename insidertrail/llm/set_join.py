@@ -8,15 +8,19 @@ members, which lets them stand one difference and make up for segments that are
 empty.  How many segments of either kind there are depends on the size of the
 sets and is chosen by the cost of the index rows and of chance matches.
 
+The index is far larger than what comes of it, as few keys belong to several
+sets.  So its keys travel packed, in six bytes each, and only those that several
+sets have become rows.
+
 Sets under a common key become links only after their full sets are compared.
-A key never yields all its pairs: each set is tried with the one set that it
-shares most keys with, and afterwards only sets that are still apart.  A parity
-sketch, which never overstates how far two sets differ, spares most of those
-the full comparison.
+A parity sketch, which never overstates how far two sets differ, spares most
+pairs that comparison.  A key of many sets never yields all its pairs: each of
+them is tried with the first one, and afterwards only sets that are still apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from math import exp
 from typing import NamedTuple
@@ -24,17 +28,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insidertrail.llm.components import components
 from insidertrail.llm.sketches import shingles
-from insidertrail.llm.texts import map_texts, stored
+from insidertrail.llm.texts import blocks, map_texts, stored
 from insidertrail.llm.words import mixed
 
 #: Largest size in a band over the smallest.
 BAND = 1.4
-#: Members of a key compared in one block.
+#: Keys brought together in one task.
+PART_KEYS = 1 << 20
+#: A key of so many members yields all its pairs.
+PAIRED = 8
+#: Members of a larger key compared in one block.
 BLOCK = 1000
 #: Bytes of sketches compared in one task, and at once.
 PART_BYTES = 16 << 20
@@ -162,46 +170,132 @@ def _set_hash(found: np.ndarray) -> int | None:
     return int.from_bytes(xxhash.xxh3_64_digest(found.tobytes()), "big", signed=True) if len(found) else None
 
 
-def _shared_keys(sets: DataFrame) -> DataFrame:
-    """Rows (key, node, first) of the keys that several sets have; `first` is the smallest of them.
+def _bits(positions: DataFrame) -> DataFrame:
+    """The column `at` as a set of bits, in rows of 32,768: `bucket`, `bits`."""
+    return positions.groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")
+    )
+
+
+def _with_bit(rows: DataFrame, at: Column, bits: DataFrame, wanted: bool = True) -> DataFrame:
+    """The rows whose position `at` is in the set, or is not.
 
-    Keys are reduced before they are joined back, so that a key which a third of
-    all sets have is split like any large side of a join.
+    Only the bits are sent around, so wide rows stay where they are.
     """
-    rows = sets.select("node", F.explode("keys").alias("key"))
-    firsts = rows.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    return rows.join(firsts.select("key", "first"), "key")
+    place = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    bit = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0, F.lit(False))
+    joined = rows.join(F.broadcast(bits), F.bitmap_bucket_number(at) == F.col("bucket"), "left")
+    return joined.where(bit == F.lit(wanted)).select(*rows.columns)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs whose full sets share at least `percent` of their union."""
-    both = pairs.select("a", "b").join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    shared = F.size(F.array_intersect("left", "right")).cast("long")
-    return (
-        both.withColumn("shared", shared)
-        .where(100 * F.col("shared") >= percent * (F.size("left") + F.size("right") - F.col("shared")))
-        .select("a", "b")
+def packed_keys(sets: DataFrame, parts: int) -> DataFrame:
+    """The index keys of many sets (`node`, `keys`) in a row for each part of the key space.
+
+    A key leaves its part and 32 bits, `marks`, and its node the number `high`
+    and 16 bits, `lows`.  Different keys may so become one, which costs a
+    comparison and loses nothing.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["keys"].flatten().to_numpy().view(np.uint64)
+            nodes = np.repeat(batch["node"].to_numpy(), batch["keys"].value_lengths().to_numpy())
+            for high in np.unique(nodes >> 16):
+                own = np.flatnonzero(nodes >> 16 == high)
+                part = (keys[own] % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                found, starts = np.unique(part[order], return_index=True)
+                ends = pa.array(np.append(starts, len(own)), pa.int32())
+                marks = (keys[own[order]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                lows = nodes[own[order]].astype(np.uint16).view(np.int16)
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (marks, lows)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array(np.full(len(found), high)), *lists], ["part", "high", "marks", "lows"]
+                )
+
+    return sets.select("node", "keys").mapInArrow(pack, "part long, high long, marks array<int>, lows array<short>")
+
+
+def _meetings(group: pa.Table) -> pa.Table:
+    """What the keys of one part bring together: pairs (a, b), and of large keys also their members (key, a)."""
+    lists = group["marks"].combine_chunks()
+    marks = lists.flatten().to_numpy().view(np.uint32)
+    nodes = np.repeat(group["high"].to_numpy() << 16, lists.value_lengths().to_numpy())
+    nodes |= group["lows"].combine_chunks().flatten().to_numpy().view(np.uint16)
+    order = np.argsort(marks)
+    marks, nodes = marks[order], nodes[order]
+    again = marks[1:] == marks[:-1]
+    several = np.flatnonzero(np.r_[again, False] | np.r_[False, again])
+    order = several[np.lexsort((nodes[several], marks[several]))]
+    marks, nodes = marks[order], nodes[order]
+    new = np.r_[True, (marks[1:] != marks[:-1]) | (nodes[1:] != nodes[:-1])][: len(marks)]
+    marks, nodes = marks[new], nodes[new]
+    _, starts, sizes = np.unique(marks, return_index=True, return_counts=True)
+    large = np.repeat(sizes > PAIRED, sizes)
+    first = np.repeat(nodes[starts], sizes)
+    pairs = [np.stack([first, nodes])[:, large & (first != nodes)]]
+    for apart in range(1, PAIRED):
+        both = np.flatnonzero((marks[apart:] == marks[:-apart]) & ~large[apart:])
+        pairs.append(np.stack([nodes[both], nodes[both + apart]]))
+    a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    key = marks[large].astype(np.int64) | group["part"][0].as_py() << 32
+    return pa.table(
+        {
+            "key": pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(key)]),
+            "a": np.concatenate([a, nodes[large]]),
+            "b": pa.concat_arrays([pa.array(b), pa.nulls(len(key), pa.int64())]),
+        }
     )
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int, id_col: str, text: str) -> DataFrame:
-    """The whole sets of the wanted nodes (`doc_id`, `set_hash`, `node`): `node`, `shingles`.
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs whose sketches allow the similarity, and in how many bits they differ: `a`, `b`, `differing`."""
+    sketch = sets.select("node", "n_shingles", "parity")
+    both = pairs.join(sketch.toDF("a", "left_size", "left"), "a").join(sketch.toDF("b", "right_size", "right"), "b")
+    fits = 100 * F.least("left_size", "right_size") >= percent * F.greatest("left_size", "right_size")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differing = _differing(batch["left"].to_pylist(), batch["right"].to_pylist())
+            near = differing * (100 + percent) <= batch["sizes"].to_numpy() * (100 - percent)
+            found = [batch["a"], batch["b"], pa.array(differing)]
+            yield pa.RecordBatch.from_arrays(found, ["a", "b", "differing"]).filter(pa.array(near))
+
+    rows = both.where(fits).select("a", "b", "left", "right", (F.col("left_size") + F.col("right_size")).alias("sizes"))
+    return rows.mapInArrow(compare, "a long, b long, differing long")
 
-    `wanted` is a stored table, so Spark knows its size and sends it to the
-    documents while it is small.
-    """
 
-    def full(texts: list[str | None]) -> list[pa.Array]:
-        found = list(shingles(texts, shingle))
-        ends = np.cumsum([0, *map(len, found)])
-        hashes = pa.array([_set_hash(s) for s in found], pa.int64())
-        return [hashes, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))]
+def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those pairs whose full sets share at least `percent` of their union."""
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(texts, "node")
+    both = sides.groupBy("a", "b").agg(F.min("text").alias("left"), F.max("text").alias("right"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in blocks(batch["right"]):
+                part = batch.slice(start, end - start)
+                sets = zip(*(shingles(part[side].to_pylist(), shingle) for side in ("left", "right")), strict=True)
+                counts = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets]
+                similar = [100 * shared >= percent * (sizes - shared) for shared, sizes in counts]
+                yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    return both.mapInArrow(compare, "a long, b long")
+
+
+def _whole_texts(docs: DataFrame, wanted: DataFrame, shingle: int, id_col: str, text: str) -> DataFrame:
+    """The texts of the wanted nodes (`doc_id`, `set_hash`, `node`, a stored table): `node`, `text`."""
+    buckets = min(4096, wanted.count() // 256 + 1)
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(buckets << 15))
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
+    rows = _with_bit(rows.where("doc_id is not null"), at, _bits(wanted.select(at.alias("at"))))
+
+    def hashed(texts: list[str | None]) -> list[pa.Array]:
+        return [pa.array([_set_hash(s) for s in shingles(texts, shingle)], pa.int64())]
 
-    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    rows = rows.join(wanted.select("doc_id"), "doc_id", "left_semi")
-    found = map_texts(rows, "set_hash long, shingles array<long>", full, "text", ["doc_id"])
-    found = found.select("row.doc_id", "set_hash", "shingles").join(wanted, ["doc_id", "set_hash"])
-    return found.select("node", "shingles").dropDuplicates(["node"])
+    found = map_texts(rows, "set_hash long", hashed, "text").select("row.doc_id", "row.text", "set_hash")
+    keys = ["doc_id", "set_hash"]
+    return found.join(wanted, keys).dropDuplicates([*keys, "node"]).select("node", "text")
 
 
 def _folded(sketches: list[bytes], width: int) -> np.ndarray:
@@ -214,6 +308,17 @@ def _folded(sketches: list[bytes], width: int) -> np.ndarray:
     return out
 
 
+def _differing(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """In how many bits the sketches of each pair differ, the larger one folded."""
+    widths = np.array([min(len(x), len(y)) // 8 for x, y in zip(left, right, strict=True)], np.int64)
+    out = np.empty(len(left), np.int64)
+    for width in np.unique(widths):
+        same = np.flatnonzero(widths == width)
+        x, y = (_folded([side[i] for i in same], int(width)) for side in (left, right))
+        out[same] = np.bitwise_count(x ^ y).sum(axis=1)
+    return out
+
+
 def _near_apart(group: pa.Table, percent: int, best_only: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs from common blocks, in different components, that the sketches allow to be similar."""
     group = group.sort_by("block")
@@ -285,18 +390,24 @@ def _apart(shared: DataFrame, joined: DataFrame, sets: DataFrame, percent: int,
     row = ["key", "node", "component", "n_shingles", "parity"]
     asking = rows.where("component != main").select(*row, own("apart_blocks").alias("i"), each("all_blocks").alias("j"), F.lit(True).alias("apart"))
     every = rows.select(*row, each("apart_blocks").alias("i"), own("all_blocks").alias("j"), F.lit(False).alias("apart"))
-    blocks = stored(
+    dealt = stored(
         asking.union(every).select(F.xxhash64("key", "i", "j").alias("block"), "node", "component", "n_shingles", "parity", "apart"),
         "blocks-apart",
     )
-    size = blocks.agg(F.sum(F.octet_length("parity") + 100)).first()[0] or 0
+    size = dealt.agg(F.sum(F.octet_length("parity") + 100)).first()[0] or 0
 
     def compare(group: pa.Table) -> pa.Table:
         a, b = _near_apart(group, percent, best_only)
         return pa.table({"a": a, "b": b})
 
     part = F.pmod("block", F.lit(size // PART_BYTES + 1))
-    return blocks.groupBy(part.alias("part")).applyInArrow(compare, "a long, b long").distinct()
+    return dealt.groupBy(part.alias("part")).applyInArrow(compare, "a long, b long").distinct()
+
+
+def _unconnected(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """Those pairs (a, b) that lie in different components."""
+    both = pairs.join(joined.toDF("a", "a_part"), "a", "left").join(joined.toDF("b", "b_part"), "b", "left")
+    return both.where(F.coalesce("a_part", "a") != F.coalesce("b_part", "b")).select("a", "b")
 
 
 def similar_documents(
@@ -321,18 +432,24 @@ def similar_documents(
     classes = stored(
         filled.groupBy("set_hash").agg(F.min("node").alias("node"), F.min("doc_id").alias("least_id")), "equal-sets"
     )
-    copies = stored(filled.select("set_hash", "node").join(classes.select("node"), "node", "left_anti").select("node"), "copies")
-    sets = filled.join(copies, "node", "left_anti")
-    shared = stored(_shared_keys(sets), "shared-keys")
-    tries = shared.where("first < node").groupBy("first", "node").count()
-    best = tries.groupBy("node").agg(F.max_by("first", "count").alias("a")).select("a", F.col("node").alias("b"))
-    wanted = stored(sets.join(shared.select("node").distinct(), "node", "left_semi").select("doc_id", "set_hash", "node"), "wanted")
-    full = stored(_full_sets(docs, wanted, shingle, id_col, text), "full-sets")
-    links = stored(_linked(best, full, percent), "links")
+    copies = filled.select("node").join(classes.select("node"), "node", "left_anti")
+    sets = _with_bit(filled, F.col("node"), _bits(copies.select(F.col("node").alias("at"))), wanted=False)
+    n_keys = rows.agg(F.sum(F.size("keys"))).first()[0] or 0
+    meetings = packed_keys(sets, n_keys // PART_KEYS + 1).groupBy("part").applyInArrow(_meetings, "key long, a long, b long")
+    meetings = stored(meetings, "meetings")
+    shared = meetings.where("key is not null").select("key", F.col("a").alias("node"))
+    possible = stored(_possible(meetings.where("key is null").select("a", "b").distinct(), filled, percent), "possible-pairs")
+    nodes = possible.select(F.explode(F.array("a", "b")).alias("node")).union(shared.select("node")).distinct()
+    wanted = stored(filled.drop("keys").join(nodes, "node"), "wanted")
+    texts = stored(_whole_texts(docs, wanted.select("doc_id", "set_hash", "node"), shingle, id_col, text), "texts")
+    best = possible.groupBy("b").agg(F.min_by("a", "differing").alias("a"))
+    links = stored(_linked(best, texts, shingle, percent), "links")
     joined = components(links)
     for best_only in (True, False):
-        near = stored(_apart(shared, joined, sets, percent, best_only), "pairs-apart")
-        more = stored(_linked(near, full, percent), "links")
+        near = _apart(shared, joined, wanted, percent, best_only)
+        if best_only:
+            near = near.union(_unconnected(possible, joined)).distinct()
+        more = stored(_linked(stored(near, "pairs-apart"), texts, shingle, percent), "links")
         if not more.isEmpty():
             links = links.union(more)
             joined = components(links)

@@ -89,6 +89,23 @@ def test_similar_sets_share_a_key():
             assert len(np.intersect1d(set_join.index_keys(a, 85), set_join.index_keys(b, 85)))
 
 
+def test_index_keys_travel_packed_and_meet(spark):
+    rng = np.random.default_rng(3)
+    few, many = (int(k) for k in rng.integers(0, 1 << 63, 2))
+    holders, members = [4, 70_000, (1 << 33) + 5], [*range(8), *range((1 << 33) + 10, (1 << 33) + 14)]
+    rows = [
+        (node, [int(k) for k in rng.integers(0, 1 << 63, 500)] + [few] * (node in holders) + [many] * (node in members))
+        for node in sorted({*holders, *members})
+    ]
+    packed = set_join.packed_keys(spark.createDataFrame(rows, "node long, keys array<long>").coalesce(1), 3)
+    n_keys = sum(len(keys) for _, keys in rows)
+    assert packed.selectExpr("sum(4 * size(marks) + 2 * size(lows))").first()[0] == 6 * n_keys
+    found = packed.groupBy("part").applyInArrow(set_join._meetings, "key long, a long, b long").collect()
+    pairs = {(4, 70_000), (4, (1 << 33) + 5), (70_000, (1 << 33) + 5)} | {(0, node) for node in members[1:]}
+    assert {(r.a, r.b) for r in found if r.key is None} == pairs
+    assert sorted(r.a for r in found if r.key is not None) == members
+
+
 def test_repeated_ids_missing_ids_and_empty_tables(spark):
     text = " ".join(f"n{i}" for i in range(30))
     other = " ".join(f"m{i}" for i in range(30))
