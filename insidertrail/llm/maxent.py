@@ -17,12 +17,13 @@ class, travel to the executors; the counts of all others are joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,15 @@ ROUNDS = 2
 BLOCK = 8 << 20
 #: Shares of the contexts that are sent, answered and stored one after the other, to need less disk at once.
 PASSES = 2
-#: A context is written as two codes of words and a class, 64 bits together.
+#: Contexts weighed at once, so that the arrays stay in the processor's cache.
+WEIGHED = 1 << 13
+#: Sums over features that are added up together.
+PIECE = 1 << 14
+#: A context is written as a pair of word codes and a class, 64 bits together.
 CODE_BITS, CLASS_BITS = 29, 6
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+PAIR_BITS = 2 * CODE_BITS
+_CODE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PAIR_MULTIPLIER = 0xC2B2AE3D27D4EB4F
 
 
 class Sizes(NamedTuple):
@@ -67,31 +74,35 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 class Model(NamedTuple):
     """What scoring needs besides the counts of the less frequent words."""
 
-    hashes: np.ndarray  #: of the frequent words, sorted
+    hashes: pd.Index  #: of the frequent words
     log_counts: np.ndarray  #: log10 of their smoothed counts
     classes: np.ndarray  #: their classes; the last class holds all other words
     prior: np.ndarray  #: probability of each class
     log_mass: np.ndarray  #: log10 of the smoothed count of each class
-    weights: np.ndarray  #: of single words: per place before the token, row and class
+    weights: np.ndarray  #: of single words: per place before the token, class and row
     parts: int  #: into which the weights of word pairs are dealt
 
     def words(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place of each token among the frequent words, whether it is one, and its class."""
-        place = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-        known = self.hashes[place] == found
+        place = self.hashes.get_indexer(found)
+        known = place >= 0
         return place, known, np.where(known, self.classes[place], len(self.prior) - 1)
 
     def rows(self, codes: np.ndarray) -> np.ndarray:
-        return (codes >> np.uint64(CODE_BITS + 1 - self.weights.shape[1].bit_length())).astype(np.int64)
+        return (codes >> np.uint64(CODE_BITS + 1 - self.weights.shape[2].bit_length())).astype(np.int64)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Sum of the single words' weights for each class."""
-        return self.weights[0][rows[0]] + self.weights[1][rows[1]]
+        """Sum of the single words' weights, per class."""
+        scores = self.weights[0].take(rows[0], axis=1)
+        scores += self.weights[1].take(rows[1], axis=1)
+        return scores
 
     def shares(self, scores: np.ndarray) -> np.ndarray:
         """Probability of each class."""
-        shares = np.exp(scores) * self.prior
-        return shares / shares.sum(axis=1, keepdims=True)
+        shares = np.exp(scores)
+        shares *= self.prior[:, None]
+        shares /= shares.sum(axis=0)
+        return shares
 
     def step(self, n: np.ndarray, slope: np.ndarray) -> np.ndarray:
         """Change of the weights of features that `n` tokens have, by observed less expected tokens.
@@ -100,7 +111,9 @@ class Model(NamedTuple):
         share, and never exceeds 1.
         """
         spread = 3 * self.prior * (1 - self.prior)
-        return np.clip(slope / (n[:, None] * spread + 30), -1, 1).astype(np.float32)
+        scale = n[..., None, :] * spread[:, None]
+        scale += 30
+        return np.clip(np.divide(slope, scale, out=scale), -1, 1, out=scale)
 
 
 def context_codes(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -110,7 +123,7 @@ def context_codes(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     one[bounds[:-1]] = 0
     two[bounds[:-1]] = 0
     two[np.minimum(bounds[:-1] + 1, len(found) - 1)] = 0
-    return np.stack([one, two]) * _MULTIPLIERS[0] >> np.uint64(64 - CODE_BITS)
+    return np.stack([one, two]) * _CODE_MULTIPLIER >> np.uint64(64 - CODE_BITS)
 
 
 def word_counts(training: DataFrame, text: str = "text") -> DataFrame:
@@ -145,68 +158,97 @@ def _unweighted(counts: DataFrame, total: int, distinct: int) -> Model:
     masses = np.bincount(classes, weights=smoothed, minlength=n_classes).astype(np.float64)
     masses[-1] = total - n.sum() + SMOOTHING * (distinct - len(n) + 1)
     hashes = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
     if not len(n):  # nothing to learn from: a word that no text has keeps the lookups simple
-        hashes, smoothed, classes, order = np.zeros(1, np.uint64), np.array([SMOOTHING]), np.array([n_classes - 1]), np.array([0])
+        hashes, smoothed, classes = np.zeros(1, np.uint64), np.array([SMOOTHING]), np.array([n_classes - 1])
     return Model(
-        hashes[order],
-        np.log10(smoothed)[order],
-        classes[order],
+        pd.Index(hashes),
+        np.log10(smoothed),
+        classes,
         (masses / masses.sum()).astype(np.float32),
         np.log10(np.maximum(masses, 1e-300)),
-        np.zeros((2, rows, n_classes), np.float32),
+        np.zeros((2, n_classes, rows), np.float32),
         parts,
     )
 
 
-def _slopes(training: DataFrame, model: Model, text: str) -> DataFrame:
-    """Per row of single words the number of tokens and, per class, observed less expected tokens."""
+def _observed(model: Model, found: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Per place before the token and class, how many tokens each row of single words has."""
+    n_classes, n_rows = model.weights.shape[1:]
+    kind = model.words(found)[2] * n_rows
+    for place, row in enumerate(rows):
+        seen = np.bincount(kind + row, minlength=n_classes * n_rows).reshape(n_classes, n_rows)
+        yield from ((place, c, seen[c]) for c in range(n_classes))
+
+
+def _expected(model: Model, found: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """As `_observed`, but how many tokens the model expects; equal pairs of rows are weighed once."""
+    n_classes, n_rows = model.weights.shape[1:]
+    pairs, n = np.unique(rows[0] * n_rows + rows[1], return_counts=True)
+    rows = np.stack(np.divmod(pairs, n_rows))
+    tokens_each = np.empty((n_classes, len(pairs)), np.float32)
+    for start in range(0, len(pairs), WEIGHED):
+        some = slice(start, start + WEIGHED)
+        np.multiply(model.shares(model.scores(rows[:, some])), n[some], out=tokens_each[:, some], casting="same_kind")
+    for c, expected in enumerate(tokens_each):
+        expected = expected.astype(np.float64)
+        yield from ((place, c, np.bincount(row, expected, n_rows)) for place, row in enumerate(rows))
+
+
+def _sums(training: DataFrame, model: Model, count: Callable, text: str) -> np.ndarray:
+    """What `count` finds in all training texts, in the shape of the model's weights."""
     shared = training.sparkSession.sparkContext.broadcast(model)
-    _, n_rows, n_classes = model.weights.shape
-    names = ["row", "n", *(f"g{c}" for c in range(n_classes))]
+    shape = model.weights.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, sums = shared.value, np.zeros((n_classes + 1, 2, n_rows), np.float32)
+        model, sums = shared.value, np.zeros(shape, np.float32)
         for batch in batches:
-            for start, end in blocks(batch.column(0), 1 << 20):
+            for start, end in blocks(batch.column(0)):
                 found, bounds = tokens(batch.column(0).slice(start, end - start).to_pylist())
-                rows = model.rows(context_codes(found, bounds))
-                slope = -model.shares(model.scores(rows))
-                slope[np.arange(len(found)), model.words(found)[2]] += 1
-                for place, row in enumerate(rows):
-                    sums[0, place] += np.bincount(row, minlength=n_rows)
-                    for c in range(n_classes):
-                        sums[c + 1, place] += np.bincount(row, weights=slope[:, c], minlength=n_rows)
-        sums = sums.reshape(n_classes + 1, -1)
-        used = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(s[used]) for s in sums)], names=names)
-
-    schema = "row long, " + ", ".join(f"{name} float" for name in names[1:])
-    slopes = training.select(F.col(text).cast("string").alias("text")).mapInArrow(run, schema)
-    return slopes.groupBy("row").agg(*[F.sum(name).cast("float").alias(name) for name in names[1:]])
+                for place, c, n in count(model, found, model.rows(context_codes(found, bounds))):
+                    sums[place, c] += n
+        if sums.any():
+            ends = np.append(np.arange(0, sums.size, PIECE), sums.size)
+            pieces = np.arange(len(ends) - 1, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(pieces), _cut(sums, ends)], names=["piece", "sums"])
+
+    def add(group: pa.Table) -> pa.Table:
+        added = sum(np.frombuffer(sums.as_buffer(), np.float32).astype(np.float64) for sums in group["sums"])
+        return pa.table({"piece": group["piece"][:1], "sums": [added.astype(np.float32).tobytes()]})
+
+    schema = "piece int, sums binary"
+    pieces = training.select(F.col(text).cast("string").alias("text")).mapInArrow(run, schema)
+    added = pieces.groupBy("piece").applyInArrow(add, schema).toPandas().sort_values("piece")
+    return np.frombuffer(b"".join(added["sums"]), np.float32).reshape(shape) if len(added) else np.zeros(shape, np.float32)
 
 
 def train(training: DataFrame, counts: DataFrame, total: int, distinct: int, text: str = "text", rounds: int = ROUNDS) -> Model:
     """Learn the weights of single words by gradient steps over all training texts, summed across the cluster."""
     model = _unweighted(counts, total, distinct)
-    for _ in range(rounds):
-        slopes = _slopes(training, model, text).toPandas()
-        rows, slopes = slopes.pop("row").to_numpy(np.int64), slopes.to_numpy(np.float32)
-        model.weights.reshape(-1, len(model.prior))[rows] += model.step(slopes[:, 0], slopes[:, 1:])
+    observed = _sums(training, model, _observed, text)
+    n = observed.sum(axis=1)
+    expected = n[:, None] * model.prior[:, None]  # without weights, the same shares everywhere
+    for done in range(rounds):
+        if done:
+            expected = _sums(training, model, _expected, text)
+        model.weights[:] += model.step(n, observed - expected)
     return model
 
 
-def _contexts(model: Model, found: np.ndarray, bounds: np.ndarray, kind: np.ndarray) -> np.ndarray:
-    """Both words before each token and the token's class, as one number."""
+def _pairs(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Both words before each token as one number, spread evenly."""
     one, two = context_codes(found, bounds)
-    return (one << np.uint64(CODE_BITS) | two) << np.uint64(CLASS_BITS) | kind.astype(np.uint64)
+    return (one << np.uint64(CODE_BITS) | two) * np.uint64(_PAIR_MULTIPLIER) & np.uint64((1 << PAIR_BITS) - 1)
+
+
+def _pair_codes(pairs: np.ndarray) -> np.ndarray:
+    """The codes of the words of `_pairs`."""
+    codes = pairs * np.uint64(pow(_PAIR_MULTIPLIER, -1, 1 << 64)) & np.uint64((1 << PAIR_BITS) - 1)
+    return np.stack([codes >> np.uint64(CODE_BITS), codes & np.uint64((1 << CODE_BITS) - 1)])
 
 
-def _dealt(contexts: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts contexts by part, and where each part starts and ends in it."""
-    part = ((contexts >> np.uint64(CLASS_BITS)) * _MULTIPLIERS[1] >> np.uint64(32)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+def _part(pairs: np.ndarray, parts: int) -> np.ndarray:
+    """The part that holds each pair's weights; it never falls as pairs rise."""
+    return (pairs >> np.uint64(PAIR_BITS - 32)) * np.uint64(parts) >> np.uint64(32)
 
 
 def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -218,17 +260,24 @@ def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 _CONTEXTS = "part int, block long, contexts binary, counts binary"
 
 
-def _sent(model: Model, texts: list[str | None], learns: np.ndarray, block: int) -> pa.Table:
-    """The distinct contexts of a block of texts by part, with their counts in the texts to learn from."""
+def _sent(model: Model, texts: list[str | None], learns: np.ndarray, block: int, turn: int) -> pa.Table:
+    """The distinct contexts of a block of texts by part, with their counts in the texts to learn from.
+
+    Each turn sends those of every `PASSES`th part.
+    """
     found, bounds = tokens(texts)
-    contexts, place = np.unique(_contexts(model, found, bounds, model.words(found)[2]), return_inverse=True)
-    n = np.bincount(place, np.repeat(learns, np.diff(bounds)), len(contexts)).astype(np.uint32)
-    order, ends = _dealt(contexts, model.parts)
+    pairs = _pairs(found, bounds)
+    sends = np.flatnonzero(_part(pairs, model.parts) % np.uint64(PASSES) == turn)
+    kind = model.words(found[sends])[2].astype(np.uint64)
+    contexts, place = np.unique(pairs[sends] << np.uint64(CLASS_BITS) | kind, return_inverse=True)
+    n = np.bincount(place, np.repeat(learns, np.diff(bounds))[sends], len(contexts)).astype(np.uint32)
+    part = _part(contexts >> np.uint64(CLASS_BITS), model.parts)
+    ends = np.searchsorted(part, np.arange(model.parts + 1, dtype=np.uint64))
     sent = {
         "part": pa.array(np.arange(model.parts, dtype=np.int32)),
         "block": pa.array([block] * model.parts, pa.int64()),
-        "contexts": _cut(contexts[order], ends),
-        "counts": _cut(n[order], ends),
+        "contexts": _cut(contexts, ends),
+        "counts": _cut(n, ends),
     }
     return pa.table(sent).filter(pa.array(np.diff(ends) > 0))
 
@@ -247,13 +296,12 @@ def _answers(sent: DataFrame, shared, rounds: int) -> DataFrame:
         n = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint32)
         pairs, place = np.unique(contexts >> class_bits, return_inverse=True)
         kind = (contexts & np.uint64((1 << CLASS_BITS) - 1)).astype(np.int64)
-        seen = np.bincount(place * n_classes + kind, n, len(pairs) * n_classes).astype(np.float32).reshape(-1, n_classes)
-        total = seen.sum(axis=1)
-        codes = np.stack([pairs >> np.uint64(CODE_BITS), pairs & np.uint64((1 << CODE_BITS) - 1)])
-        scores = model.scores(model.rows(codes))
+        seen = np.bincount(kind * len(pairs) + place, n, n_classes * len(pairs)).astype(np.float32).reshape(n_classes, -1)
+        total = seen.sum(axis=0)
+        scores = model.scores(model.rows(_pair_codes(pairs)))
         for _ in range(rounds):
-            scores += model.step(total, seen - total[:, None] * model.shares(scores))
-        logs = np.log10(np.maximum(model.shares(scores)[place, kind], 1e-30)).astype(np.float32)
+            scores += model.step(total, seen - total * model.shares(scores))
+        logs = np.log10(np.maximum(model.shares(scores)[kind, place], 1e-30)).astype(np.float32)
         ends = np.cumsum([0, *(len(x) // 8 for x in group["contexts"].to_pylist())])
         return pa.table({"part": group["part"], "block": group["block"], "logs": _cut(logs, ends)})
 
@@ -267,10 +315,9 @@ def _score(model: Model, texts: list[str | None], answers: pa.Table) -> list[pa.
     """Sums over each text's tokens, and its less frequent words with their counts."""
     found, bounds = tokens(texts)
     place, known, kind = model.words(found)
-    contexts, context = np.unique(_contexts(model, found, bounds, kind), return_inverse=True)
-    logs = np.empty(len(contexts))
-    logs[_dealt(contexts, model.parts)[0]] = np.frombuffer(b"".join(answers.sort_by("part")["logs"].to_pylist()), np.float32)
-    class_log = logs[context] - model.log_mass[kind]
+    contexts = _pairs(found, bounds) << np.uint64(CLASS_BITS) | kind.astype(np.uint64)
+    logs = np.frombuffer(b"".join(answers.sort_by("part")["logs"].to_pylist()), np.float32)
+    class_log = logs[np.unique(contexts, return_inverse=True)[1]] - model.log_mass[kind]
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     sums = lambda values: np.bincount(text, weights=values, minlength=len(texts))
     order = np.lexsort((found[~known], text[~known]))
@@ -301,8 +348,7 @@ def _scored_blocks(rows: DataFrame, shared, rounds: int = ROUNDS) -> DataFrame:
     def sender(turn: int):
         def send(texts: pa.Table) -> pa.Table:
             learns = texts["learns"].to_numpy().astype(np.float64)
-            sent = _sent(shared.value, texts["text"].to_pylist(), learns, texts["block"][0].as_py())
-            return sent.filter(pa.array(sent["part"].to_numpy() % PASSES == turn))
+            return _sent(shared.value, texts["text"].to_pylist(), learns, texts["block"][0].as_py(), turn)
 
         return send
 

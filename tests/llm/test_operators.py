@@ -13,6 +13,8 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -261,6 +263,22 @@ def test_language_model_grows_with_its_training_texts():
     assert all(a < b for a, b in zip(small, large, strict=True))
 
 
+def test_language_model_weighs_equal_contexts_once(monkeypatch):
+    found, bounds = maxent.tokens(["a b " * 5000, "b a c"])
+    hashes, classes = np.unique(found), 4
+    weights = np.random.default_rng(3).normal(size=(2, classes, 64)).astype(np.float32)
+    prior = np.full(classes, 1 / classes, np.float32)
+    model = maxent.Model(pd.Index(hashes), np.zeros(len(hashes)), np.arange(len(hashes)) % classes, prior, np.zeros(classes), weights, 1)
+    rows = model.rows(maxent.context_codes(found, bounds))
+    shares = np.exp(weights[0][:, rows[0]] + weights[1][:, rows[1]])
+    shares /= shares.sum(axis=0)
+    weighed, weigh = [], maxent.Model.shares
+    monkeypatch.setattr(maxent.Model, "shares", lambda self, scores: weighed.append(scores.shape[1]) or weigh(self, scores))
+    for place, c, expected in maxent._expected(model, found, rows):
+        assert expected == pytest.approx(np.bincount(rows[place], shares[c], 64), rel=1e-4)
+    assert sum(weighed) == len(set(zip(*rows.tolist(), strict=True))) < 10
+
+
 def test_language_and_toxicity_of_unseen_texts(spark):
     # Invented words stand for two languages; "zorg" and its forms stand for an insult.
     rng = random.Random(5)
